@@ -276,3 +276,10 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.inventory_by_category(ShopTables(spark, source_dir).products)
+
+
+def load_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans.incremental import load_lateness as lateness
+
+    t = ShopTables(spark, source_dir)
+    return lateness(t.purchases, t.purchase_batches)

@@ -98,3 +98,70 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the marts; return the date dimension as written."""
     return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"))["dim_date"]
+
+
+def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start from the raw history, merge every daily load in order, return the cleaned rows."""
+    from tallyhouse.plans.incremental import SalesTable
+    from tallyhouse.plans.incremental import incremental_daily_load as merge_loads
+    from tallyhouse.sources.tables import ShopTables
+
+    t = ShopTables(spark, source_dir)
+    table = SalesTable(fresh_dir(spark, "incremental"))
+    return merge_loads(spark, table, t.purchases, t.purchase_batches)
+
+
+def _file_glob(source_dir: str, name: str) -> str:
+    """A glob matching the table's Parquet file or folder, usable as a file-stream source.
+
+    A file stream needs a folder or a glob; a glob also lets more files of
+    the same table arrive next to the first one.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parquet*"
+
+
+def _stream_paths(spark: SparkSession, label: str):
+    from tallyhouse.plans.incremental import SalesTable
+
+    root = fresh_dir(spark, label)
+    return root, SalesTable(f"{root}/table", with_customers=True), f"{root}/_checkpoint"
+
+
+def stream_clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw transaction file into a continuously cleaned table."""
+    from tallyhouse.streaming import jobs as streaming
+
+    _, table, checkpoint = _stream_paths(spark, "stream-clean")
+    return streaming.stream_clean_transactions(
+        spark, _file_glob(source_dir, "purchases"), table, checkpoint
+    )
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.streaming import jobs as streaming
+
+    _, table, checkpoint = _stream_paths(spark, "stream-daily")
+    return streaming.stream_daily_sales(
+        spark, _file_glob(source_dir, "purchase_batches"), table, checkpoint
+    )
+
+
+def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.streaming import jobs as streaming
+
+    _, table, checkpoint = _stream_paths(spark, "stream-customers")
+    return streaming.stream_customer_totals(
+        spark, _file_glob(source_dir, "purchase_batches"), table, checkpoint
+    )
+
+
+def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.streaming import jobs as streaming
+
+    root = fresh_dir(spark, "stream-quality")
+    return streaming.stream_quality_counts(
+        spark,
+        _file_glob(source_dir, "purchase_batches"),
+        f"{root}/quality_counts",
+        f"{root}/_checkpoint",
+    )
