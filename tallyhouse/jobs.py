@@ -283,3 +283,45 @@ def load_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = ShopTables(spark, source_dir)
     return lateness(t.purchases, t.purchase_batches)
+
+
+def load_raw_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the landed CSV lines, malformed lines kept apart in raw_line."""
+    from tallyhouse.sources.landing import parse_landed_lines
+
+    return parse_landed_lines(ShopTables(spark, source_dir).landing_lines)
+
+
+def landing_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good and malformed line counts per landed file."""
+    from tallyhouse.sources.landing import landing_file_counts as counts
+    from tallyhouse.sources.landing import parse_landed_lines
+
+    return counts(parse_landed_lines(ShopTables(spark, source_dir).landing_lines))
+
+
+# Approximate reports
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans import approx
+
+    return approx.approx_daily_unique_customers(_cleaned(spark, source_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans import approx
+
+    return approx.approx_distinct_customers(_enriched(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans import approx
+
+    return approx.approx_order_value_quantiles(_enriched(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans import approx
+
+    return approx.approx_top_products(_cleaned(spark, source_dir))
