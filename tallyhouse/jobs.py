@@ -325,3 +325,19 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallyhouse.plans import approx
 
     return approx.approx_top_products(_cleaned(spark, source_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers clustered into four behaviour groups."""
+    from tallyhouse.plans.segmentation import customer_kmeans_segments as segments
+
+    t = ShopTables(spark, source_dir)
+    return segments(clean(t.purchases), t.customers)
+
+
+def synth_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten thousand seeded synthetic transactions over the given customers and products."""
+    from tallyhouse.plans.synthetic import synth_transactions as synth
+
+    t = ShopTables(spark, source_dir)
+    return synth(spark, t.customers, t.products)
