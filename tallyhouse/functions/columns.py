@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH_DATE = "1970-01-01"
 
 
 def col(c: str | Column) -> Column:
@@ -22,14 +22,17 @@ def trim_spaces(c: str | Column) -> Column:
 
 
 def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, zone-free."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {_sql(c)})")
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, zone-free.
 
-
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("epoch_micros takes a column name")
+    Built from the date and the clock fields, which read ``timestamp_ntz``
+    as written; converting to an instant would go through the session time
+    zone and reorder times inside a daylight-saving gap.
+    """
+    ts = col(c)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE).cast("date")).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1_000_000
+    return days * 86_400_000_000 + clock * 1_000_000 + seconds.cast("long")
 
 
 def nulls_last_key(columns: list[str]) -> list[Column]:

@@ -156,9 +156,13 @@ def enrich_job(
 
 
 def summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The four summary tables, each sorted by its measure with keys breaking ties."""
+    """The four summary tables, each sorted by its revenue measure, descending,
+    with the group keys (ascending, NULLs last) breaking ties."""
+    daily = metrics.daily_sales(enriched).orderBy(
+        *metrics.desc_then_keys("total_revenue", ["transaction_date"])
+    )
     return {
-        "daily_sales": metrics.daily_sales(enriched),
+        "daily_sales": daily,
         "category_perf": metrics.category_performance(enriched),
         "customer_ltv": metrics.customer_lifetime_value(enriched),
         "product_perf": metrics.product_performance(enriched),

@@ -97,7 +97,7 @@ def synth_transactions(
         _pick(draw(seed, "payment"), PAYMENT_METHODS).alias("payment_method"),
         _weighted(draw(seed, "status"), STATUSES, STATUS_WEIGHTS).alias("status"),
         (
-            F.lit(start).cast("timestamp_ntz")
+            F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
             + F.make_dt_interval(secs=F.floor(draw(seed, "time") * span_us) / 1_000_000)
         ).alias("transaction_date"),
         F.when(

@@ -57,3 +57,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder and return the checkpointed frame.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the expensive work above it runs once and its lineage is cut.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

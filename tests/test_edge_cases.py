@@ -172,3 +172,21 @@ def test_cleaning_is_idempotent_and_partition_independent(edge):
     assert sorted(map(tuple, spread.collect()), key=repr) == sorted(
         map(tuple, clean(tx.coalesce(1)).collect()), key=repr
     )
+
+
+def test_latest_version_wins_inside_a_daylight_saving_gap(spark):
+    from tallyhouse.operators.dedupe import survivors
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up versions of one sale: 03:15 is later than 02:30 on the wall clock,
+        # although 02:30 does not exist as an instant in New York that night.
+        rows = [
+            tx_row("T1", "C1", "P1", 1, "5.00", "5.00", "completed", "2024-03-10 02:30:00"),
+            tx_row("T1", "C1", "P1", 2, "5.00", "10.00", "completed", "2024-03-10 03:15:00"),
+        ]
+        best = survivors(spark.createDataFrame(rows, TRANSACTIONS)).collect()
+        assert [r["quantity"] for r in best] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
