@@ -9,6 +9,7 @@
     python -m tallyhouse.cli incremental --history /data/shop/purchases.parquet \\
         --batches /data/shop/purchase_batches.parquet --table /data/sales
     python -m tallyhouse.cli publish --out /data/out --database shop
+    python -m tallyhouse.cli generate --out /data/synthetic --transactions 1000000
     python -m tallyhouse.cli report daily_sales --raw /data/shop --output /data/reports/daily_sales
 
 The same file works with ``spark-submit``. ``--raw`` with ``--raw-format parquet`` names a
@@ -79,6 +80,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--database", required=True)
     p.add_argument("--location")
 
+    p = sub.add_parser("generate", help="write seeded synthetic customers, products and purchases")
+    p.add_argument("--out", required=True)
+    p.add_argument("--customers", type=int, default=1_000)
+    p.add_argument("--products", type=int, default=100)
+    p.add_argument("--transactions", type=int, default=10_000)
+    p.add_argument("--as-of", default="2025-01-01")
+    p.add_argument("--seed", type=int, default=42)
+
     p = sub.add_parser("report", help="write one report of tallyhouse.jobs")
     p.add_argument("name")
     p.add_argument("--raw", required=True, help="folder of raw Parquet tables")
@@ -119,6 +128,23 @@ def main(argv: list[str] | None = None) -> int:
         print(f"applied {len(applied)} loads: {', '.join(applied)}")
     elif args.command == "publish":
         pipeline.publish_tables(spark, args.out, args.database, args.location).show()
+    elif args.command == "generate":
+        from datetime import datetime
+
+        from tallyhouse.plans import synthetic
+
+        as_of = datetime.fromisoformat(args.as_of)
+        out = args.out.rstrip("/")
+        customers = synthetic.synth_customers(spark, args.customers, as_of, args.seed)
+        products = synthetic.synth_products(spark, args.products, as_of, args.seed)
+        pipeline.write_path(customers, f"{out}/customers.parquet")
+        pipeline.write_path(products, f"{out}/products.parquet")
+        customers = spark.read.parquet(f"{out}/customers.parquet")
+        products = spark.read.parquet(f"{out}/products.parquet")
+        tx = synthetic.synth_transactions(
+            spark, customers, products, args.transactions, as_of, args.seed
+        )
+        pipeline.write_path(tx, f"{out}/purchases.parquet")
     elif args.command == "report":
         report = getattr(jobs, args.name, None)
         if report is None:

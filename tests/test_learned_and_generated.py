@@ -82,3 +82,25 @@ def test_synthetic_rows_do_not_depend_on_partitioning(spark, tables):
         spark, tables.customers.repartition(7), tables.products.repartition(3), n=500, seed=5
     )
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_generated_tables_clean_completely(spark):
+    from tallyhouse.plans.synthetic import CATEGORIES, PRODUCT_SPECS, synth_customers, synth_products
+    from tallyhouse.schemas import CUSTOMERS, PRODUCTS
+
+    customers = synth_customers(spark, n=300, seed=3)
+    products = synth_products(spark, n=120, seed=3)
+    assert [f.name for f in customers.schema.fields] == [f.name for f in CUSTOMERS.fields]
+    assert [f.name for f in products.schema.fields] == [f.name for f in PRODUCTS.fields]
+    assert customers.select("customer_id").distinct().count() == 300
+    assert products.select("product_id").distinct().count() == 120
+    specs = {s: (p0, p1) for s, p0, p1, *_ in PRODUCT_SPECS}
+    for r in products.collect():
+        assert r["subcategory"] in CATEGORIES[r["category"]]
+        lo, hi = specs[r["subcategory"]]
+        assert lo <= r["price"] <= hi and 0 < r["cost"] < r["price"]
+        assert 0 <= r["stock_quantity"] <= 500
+    tx = synth_transactions(spark, customers, products, n=2_000, seed=3)
+    assert clean(tx).count() == 2_000
+    again = synth_customers(spark, n=300, seed=3)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, customers.collect()))
