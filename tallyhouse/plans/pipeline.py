@@ -28,7 +28,6 @@ from tallyhouse.operators.enrichment import enrich
 from tallyhouse.plans import marts, metrics
 from tallyhouse.schemas import CLEANED, CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.sources.csv_files import read_csv_table, write_csv_table
-from tallyhouse.sources.tables import read_table
 
 CLEANED_PATH = "processed/transactions"
 QUARANTINE_PATH = "processed/quarantine/transactions"

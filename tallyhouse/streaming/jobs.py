@@ -19,10 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import amounts_valid, keys_present
+from tallyhouse.operators.cleaning import TRANSACTION_COLUMNS, amounts_valid, keys_present
 from tallyhouse.plans.incremental import SalesTable, apply_load, initialize
 from tallyhouse.schemas import LOAD_COLUMNS, PURCHASE_BATCHES, TRANSACTIONS
-from tallyhouse.operators.cleaning import TRANSACTION_COLUMNS
 
 
 def file_stream(
@@ -50,7 +49,8 @@ def upsert_stream(
     initialize(spark, table, spark.createDataFrame([], TRANSACTIONS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_load(batch.sparkSession, table, batch.select(*TRANSACTION_COLUMNS), f"{name}:{batch_id}")
+        rows = batch.select(*TRANSACTION_COLUMNS)
+        apply_load(batch.sparkSession, table, rows, f"{name}:{batch_id}")
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
