@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviations, a fifth of the error each report allows.
+# Relative standard deviations: the 5% daily bound is five deviations, the 2% per-segment
+# bound over three. Each halving of the deviation quadruples the sketch (and its cost).
 DAILY_CUSTOMERS_RSD = 0.01
-SEGMENT_BUYERS_RSD = 0.004
+SEGMENT_BUYERS_RSD = 0.0065
 # Rank error of percentile_approx is 1/accuracy of the group's row count.
 QUANTILE_ACCURACY = 10_000
 
