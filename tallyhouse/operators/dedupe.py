@@ -46,7 +46,10 @@ def survivors(
     aggs = [F.min(_ordering_struct(df, key, ts_col)).alias("_best")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias(COPIES))
-    grouped = df.groupBy(key).agg(*aggs)
+    # Grouping by (hash of the key, key) forms the same groups, but the sort
+    # behind the aggregation then compares well-spread hash prefixes instead
+    # of ids that share their leading characters.
+    grouped = df.groupBy(F.xxhash64(key).alias("_key_hash"), key).agg(*aggs)
     out = [F.col(key) if c == key else F.col(f"_best._v_{c}").alias(c) for c in columns]
     if with_copies:
         out.append(F.col(COPIES))
