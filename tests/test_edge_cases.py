@@ -190,3 +190,23 @@ def test_latest_version_wins_inside_a_daylight_saving_gap(spark):
         assert [r["quantity"] for r in best] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_repeated_customer_key_repeats_sales_and_is_reported(spark, edge):
+    from tallyhouse.plans.quality import duplicate_dimension_keys, quality_report
+
+    tx, customers, products = edge
+    # A made-up later export of C1 with another city.
+    extra = spark.createDataFrame(
+        [("C1", None, None, None, None, date(2024, 1, 1), None, "Elsewhere", None, "00501", "Premium")],
+        CUSTOMERS,
+    )
+    doubled = customers.unionByName(extra)
+    e = enrich(clean(tx), doubled, products)
+    ids = sorted(r[0] for r in e.select("transaction_id").collect())
+    assert ids == ["T01", "T01", "T02", "T02", "T03", "T04", "T05", "T06"]
+    dupes = {(r[0], r[1]): (r[2], r[3]) for r in duplicate_dimension_keys(doubled, products).collect()}
+    assert dupes == {("customers", "C1"): (2, 2)}
+    checks = {r[0]: r[2] for r in quality_report(tx, doubled, products).collect()}
+    assert checks["duplicate_customer_id"] == 1
+    assert checks["unknown_customer"] == 1 and checks["unknown_product"] == 1
