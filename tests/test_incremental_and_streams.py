@@ -85,3 +85,24 @@ def test_moved_sale_empties_its_old_day(spark):
     days = [r["sale_date"].isoformat() for r in table.daily_sales(spark).collect()]
     assert days == ["2024-03-02"]
     assert [r["transaction_date"].day for r in table.cleaned(spark).collect()] == [2]
+
+
+def test_stream_restarts_without_losing_or_repeating_rows(spark, tiny_dir):
+    from tallyhouse.plans.incremental import SalesTable
+    from tallyhouse.streaming import jobs as streaming
+
+    batches = ShopTables(spark, tiny_dir).purchase_batches
+    order = [o[0] for o in inc.load_order(batches)]
+    half = len(order) // 2
+    root = fresh_dir(spark, "stream-restart")
+    landing = f"{root}/landing"
+    table = SalesTable(f"{root}/table")
+    checkpoint = f"{root}/_checkpoint"
+    batches.where(F.col("load_id").isin(order[:half])).coalesce(1).write.parquet(f"{landing}/a")
+    streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
+    batches.where(F.col("load_id").isin(order[half:])).coalesce(1).write.parquet(f"{landing}/b")
+    streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
+    assert_same_rows(table.daily_sales(spark), tiny_dir, duckdb_sql("stream_daily_sales"))
+    before = _rows(table.daily_sales(spark))
+    streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
+    assert _rows(table.daily_sales(spark)) == before
