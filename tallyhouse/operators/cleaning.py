@@ -31,6 +31,7 @@ CHECK_NEEDED = "CHECK_NEEDED"
 
 
 def keys_present(cols: list[str] = KEY_COLUMNS) -> Column:
+    """True when transaction, customer and product ids are all present."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -46,6 +47,7 @@ def amounts_valid(check_total: bool = True) -> Column:
 
 
 def normalize_status(df: DataFrame) -> DataFrame:
+    """Upper-case status with surrounding U+0020 spaces removed; NULL stays NULL."""
     return df.withColumn("status", F.upper(trim_spaces("status")))
 
 

@@ -39,16 +39,19 @@ HIGH_VALUE_THRESHOLD = 500
 
 
 def attach_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Left join to every customers row with the same id (repeats multiply sales)."""
     dim = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
     return tx.join(dim, on="customer_id", how="left")
 
 
 def attach_products(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """Left join to every products row with the same id (repeats multiply sales)."""
     dim = products.select("product_id", *PRODUCT_ATTRIBUTES)
     return tx.join(dim, on="product_id", how="left")
 
 
 def profit_column() -> F.Column:
+    """(unit_price − cost) × quantity as decimal(12,2); NULL without a cost."""
     return ((F.col("unit_price") - F.col("cost")) * F.col("quantity")).cast("decimal(12,2)")
 
 
@@ -64,6 +67,7 @@ def enrich(
     premium_segment: str = PREMIUM_SEGMENT,
     high_value_threshold: int = HIGH_VALUE_THRESHOLD,
 ) -> DataFrame:
+    """The 29-column enriched table: cleaned sales with attributes and derived columns."""
     joined = attach_products(attach_customers(cleaned, customers), products)
     derived = (
         joined.withColumn(

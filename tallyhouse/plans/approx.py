@@ -21,18 +21,21 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_unique_customers(cleaned: DataFrame) -> DataFrame:
+    """Per sale day, a HyperLogLog estimate of distinct customers."""
     return cleaned.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
         F.approx_count_distinct("customer_id", DAILY_CUSTOMERS_RSD).alias("approx_customers")
     )
 
 
 def approx_distinct_customers(e: DataFrame) -> DataFrame:
+    """Per segment as stored, a HyperLogLog estimate of distinct buyers."""
     return e.groupBy("customer_segment").agg(
         F.approx_count_distinct("customer_id", SEGMENT_BUYERS_RSD).alias("approx_buyers")
     )
 
 
 def approx_order_value_quantiles(e: DataFrame) -> DataFrame:
+    """Per category: exact count and sketch quantiles (0.5, 0.9, 0.99) of order value."""
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     per = e.groupBy("category").agg(
         F.count("total_amount").alias("transactions"), q.alias("_q")

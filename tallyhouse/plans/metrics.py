@@ -22,11 +22,13 @@ from tallyhouse.schemas import MONEY_SUM
 
 
 def money_sum(c: str | Column) -> Column:
+    """Exact decimal sum of a money column as decimal(22,2)."""
     c = F.col(c) if isinstance(c, str) else c
     return F.sum(c).cast(MONEY_SUM)
 
 
 def money_sum_or_zero(c: str | Column) -> Column:
+    """Money sum that is 0.00 instead of NULL when there is nothing to add."""
     return F.coalesce(money_sum(c), F.lit(Decimal("0.00")).cast(MONEY_SUM))
 
 
@@ -123,16 +125,19 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def top_customers(e: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest lifetime value, ranked."""
     clv = customer_lifetime_value(e)
     return top_k(clv, desc_then_keys("lifetime_value", ["customer_id", "customer_segment"]), k)
 
 
 def top_products(e: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue, ranked."""
     keys = ["product_id", "product_name", "category"]
     return top_k(product_performance(e), desc_then_keys("total_revenue", keys), k)
 
 
 def daily_category_revenue(e: DataFrame) -> DataFrame:
+    """Transactions, revenue and profit per calendar day and category as stored."""
     return e.groupBy(F.to_date("transaction_date").alias("sale_date"), "category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         money_sum("total_amount").alias("total_revenue"),
@@ -161,6 +166,7 @@ def category_share(e: DataFrame) -> DataFrame:
 
 
 def executive_summary(e: DataFrame) -> DataFrame:
+    """One row: revenue, mean order value, transactions and distinct customers."""
     return e.agg(
         money_sum("total_amount").alias("total_revenue"),
         mean("total_amount").alias("avg_order_value"),
@@ -170,6 +176,7 @@ def executive_summary(e: DataFrame) -> DataFrame:
 
 
 def segment_summary(e: DataFrame) -> DataFrame:
+    """Per segment as stored: distinct buyers, transactions, revenue, profit, revenue per buyer."""
     return (
         e.groupBy("customer_segment")
         .agg(
@@ -242,6 +249,7 @@ def rolling_7day_revenue(cleaned: DataFrame) -> DataFrame:
 
 
 def revenue_by_country(e: DataFrame) -> DataFrame:
+    """Per country as stored: distinct buyers, transactions and revenue, highest revenue first."""
     return (
         e.groupBy("country")
         .agg(
@@ -254,6 +262,7 @@ def revenue_by_country(e: DataFrame) -> DataFrame:
 
 
 def payment_method_mix(cleaned: DataFrame) -> DataFrame:
+    """Per payment method: transactions, revenue and share of all revenue."""
     per = cleaned.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("transactions"),
         money_sum("total_amount").alias("total_revenue"),
@@ -268,6 +277,7 @@ STATUSES = ["COMPLETED", "PENDING", "CANCELLED", "REFUNDED"]
 
 
 def status_rates_by_category(e: DataFrame) -> DataFrame:
+    """Per category: counts by normalized status, the rest as other, refund and cancel rates."""
     counts = [F.count_if(F.col("status") == s).alias(s.lower()) for s in STATUSES]
     per = e.groupBy("category").agg(F.count(F.lit(1)).alias("transactions"), *counts)
     other = F.col("transactions") - sum((F.col(s.lower()) for s in STATUSES), F.lit(0))
@@ -282,6 +292,7 @@ def status_rates_by_category(e: DataFrame) -> DataFrame:
 
 
 def discount_impact(e: DataFrame) -> DataFrame:
+    """Per discount fraction: transactions, units, revenue, profit and mean row margin."""
     return (
         e.groupBy("discount_pct")
         .agg(
@@ -296,6 +307,7 @@ def discount_impact(e: DataFrame) -> DataFrame:
 
 
 def loss_sales_by_product(e: DataFrame) -> DataFrame:
+    """Per product sold at a loss: loss-making sales, total loss and their revenue."""
     return (
         e.where(F.col("profit") < 0)
         .groupBy("product_id")
@@ -323,6 +335,7 @@ def supplier_performance(cleaned: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def gross_order_value_daily(cleaned: DataFrame) -> DataFrame:
+    """Per day: net sales, shipping, tax and their sum."""
     per = cleaned.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
         money_sum("total_amount").alias("net_revenue"),
         money_sum_or_zero("shipping_cost").alias("shipping"),
@@ -368,6 +381,7 @@ SEGMENTS = ["Premium", "Standard", "Basic"]
 
 
 def segment_category_matrix(e: DataFrame) -> DataFrame:
+    """Per category: revenue from Premium, Standard, Basic and any other segment."""
     seg = F.col("customer_segment")
     known = seg.isin(*SEGMENTS)
     cells = [

@@ -28,6 +28,7 @@ MIN_PARTITIONS = 8
 
 
 def customer_features(cleaned: DataFrame, as_of: date = date(2025, 1, 1)) -> DataFrame:
+    """Per buyer: recency before ``as_of``, purchases, money spent and mean order value."""
     return cleaned.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.to_date(F.max("transaction_date"))).cast("int").alias(
             "recency_days"
@@ -52,6 +53,7 @@ def customer_kmeans_segments(
     partitions: int | None = None,
     rows_per_partition: int = 250_000,
 ) -> DataFrame:
+    """Each buyer's k-means cluster, features and stated segment."""
     feats = materialize(customer_features(cleaned, as_of))
     if partitions is None:
         # Sized from the data, not the cluster, so the layout stays reproducible.

@@ -29,6 +29,7 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_transactions_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lenient cleaning written to the processed zone; returns the written rows."""
     out = fresh_dir(spark, "clean-lenient")
     return pipeline.clean_job(spark, _zone(source_dir), out, profile="lenient").cleaned
 
@@ -40,6 +41,7 @@ def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, then enrich and write the enriched table; returns the written rows."""
     zone = _zone(source_dir)
     out = fresh_dir(spark, "enrich")
     pipeline.clean_job(spark, zone, out)
@@ -56,6 +58,7 @@ def aggregate_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full daily run (six tables); returns each written table's row count."""
     return pipeline.run_all_stages(spark, _zone(source_dir), fresh_dir(spark, "daily-run")).written
 
 
@@ -68,10 +71,12 @@ def publish_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the three raw tables as headered CSV folders; returns row counts."""
     return pipeline.land_raw_tables(spark, _zone(source_dir), fresh_dir(spark, "landing"))
 
 
 def export_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write ten cleaned rows as one headered CSV file; returns the rows read back."""
     cleaned = clean(_zone(source_dir).read(spark)[0])
     return pipeline.export_sample(cleaned, fresh_dir(spark, "sample"))
 
@@ -138,6 +143,7 @@ def stream_clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the increment loads into daily sales; returns the table after catching up."""
     from tallyhouse.streaming import jobs as streaming
 
     _, table, checkpoint = _stream_paths(spark, "stream-daily")
@@ -147,6 +153,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the increment loads into per-customer totals."""
     from tallyhouse.streaming import jobs as streaming
 
     _, table, checkpoint = _stream_paths(spark, "stream-customers")
@@ -156,6 +163,7 @@ def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the increment loads into per-load quality counts."""
     from tallyhouse.streaming import jobs as streaming
 
     root = fresh_dir(spark, "stream-quality")
