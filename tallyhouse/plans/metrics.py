@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import mean, share_pct
 from tallyhouse.operators.dedupe import canonical_rows
+from tallyhouse.operators.ranking import value_ranks
 from tallyhouse.schemas import MONEY_SUM
 
 
@@ -425,25 +426,18 @@ PERCENTILES = {"p50": Decimal("0.5"), "p90": Decimal("0.9"), "p99": Decimal("0.9
 def order_value_percentiles(e: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of total_amount per category.
 
-    Rows are first reduced to counts per (category, value), so the ordered
-    window per category holds distinct order values, not sales, and the
-    running count finds the value at position ceil(q × n) exactly.
+    The percentile for q is the smallest value whose running count reaches
+    ceil(q × n). Running counts come from bucketed exact rank counts per
+    category (:func:`tallyhouse.operators.ranking.value_ranks`), so no task
+    orders all amounts of a large category.
     """
-    values = e.where(F.col("total_amount").isNotNull())
-    counts = values.groupBy("category", "total_amount").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("category").orderBy("total_amount")
-    ranked = counts.select(
-        "category",
-        "total_amount",
-        F.sum("_c").over(w).alias("_upto"),
-        F.sum("_c").over(Window.partitionBy("category")).alias("_n"),
-    )
+    ranks = value_ranks(e.select("category", "total_amount"), "total_amount", by=["category"])
     picks = []
     for name, q in PERCENTILES.items():
-        target = F.ceil(F.col("_n") * F.lit(q))
-        picks.append(F.min(F.when(F.col("_upto") >= target, F.col("total_amount"))).alias(name))
-    pct = ranked.groupBy(F.col("category").alias("_cat")).agg(
-        F.max("_n").alias("transactions"), *picks
+        target = F.ceil(F.col("n_total") * F.lit(q))
+        picks.append(F.min(F.when(F.col("n_upto") >= target, F.col("total_amount"))).alias(name))
+    pct = ranks.groupBy(F.col("category").alias("_cat")).agg(
+        F.max("n_total").alias("transactions"), *picks
     )
     # Categories whose amounts are all NULL still get a row, with NULL percentiles.
     all_categories = e.select("category").distinct()
