@@ -58,36 +58,58 @@ def upsert_stream(
 
 
 def stream_clean_transactions(
-    spark: SparkSession, source_path: str, table: SalesTable, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source_path: str,
+    table: SalesTable,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Clean raw transaction files as they arrive; returns the cleaned rows after catching up."""
-    q = upsert_stream(
-        spark, file_stream(spark, source_path, TRANSACTIONS, fmt), table, checkpoint, "clean"
-    )
+    """Clean raw transaction files as they arrive; returns the cleaned rows after catching up.
+
+    ``max_files`` bounds the files per micro-batch, so a large backlog is
+    merged in steps rather than in one batch.
+    """
+    source = file_stream(spark, source_path, TRANSACTIONS, fmt, max_files)
+    q = upsert_stream(spark, source, table, checkpoint, "clean")
     q.awaitTermination()
     return table.cleaned(spark).drop("sale_date")
 
 
-def _batch_rows(spark: SparkSession, source_path: str, fmt: str) -> DataFrame:
-    return file_stream(spark, source_path, PURCHASE_BATCHES, fmt).drop(*LOAD_COLUMNS)
+def _batch_rows(
+    spark: SparkSession, source_path: str, fmt: str, max_files: int | None = None
+) -> DataFrame:
+    return file_stream(spark, source_path, PURCHASE_BATCHES, fmt, max_files).drop(*LOAD_COLUMNS)
 
 
 def stream_daily_sales(
-    spark: SparkSession, source_path: str, table: SalesTable, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source_path: str,
+    table: SalesTable,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Daily sales kept current from increment loads; returns the table after catching up."""
-    q = upsert_stream(spark, _batch_rows(spark, source_path, fmt), table, checkpoint, "daily")
+    source = _batch_rows(spark, source_path, fmt, max_files)
+    q = upsert_stream(spark, source, table, checkpoint, "daily")
     q.awaitTermination()
     return table.daily_sales(spark)
 
 
 def stream_customer_totals(
-    spark: SparkSession, source_path: str, table: SalesTable, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source_path: str,
+    table: SalesTable,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per-customer totals kept current from increment loads."""
     if not table.with_customers:
         raise ValueError("the table must keep customer totals")
-    q = upsert_stream(spark, _batch_rows(spark, source_path, fmt), table, checkpoint, "customers")
+    source = _batch_rows(spark, source_path, fmt, max_files)
+    q = upsert_stream(spark, source, table, checkpoint, "customers")
     q.awaitTermination()
     return table.customer_totals(spark)
 

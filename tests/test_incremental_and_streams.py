@@ -100,8 +100,9 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, tiny_dir):
     checkpoint = f"{root}/_checkpoint"
     batches.where(F.col("load_id").isin(order[:half])).coalesce(1).write.parquet(f"{landing}/a")
     streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
-    batches.where(F.col("load_id").isin(order[half:])).coalesce(1).write.parquet(f"{landing}/b")
-    streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
+    batches.where(F.col("load_id").isin(order[half:])).repartition(3).write.parquet(f"{landing}/b")
+    # The second run takes the three new files one micro-batch at a time.
+    streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint, max_files=1)
     assert_same_rows(table.daily_sales(spark), tiny_dir, duckdb_sql("stream_daily_sales"))
     before = _rows(table.daily_sales(spark))
     streaming.stream_daily_sales(spark, f"{landing}/*/*.parquet", table, checkpoint)
