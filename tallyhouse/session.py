@@ -2,13 +2,12 @@
 
 Jobs that need scratch or output space use the folder the cluster names as
 its checkpoint directory (``spark.checkpoint.dir``), which every executor
-can reach. On a cluster a missing checkpoint directory is an error; only a
-single-machine (``local``) session gets a private scratch folder made for it.
+can reach. Where none is named they use the session's warehouse, which is
+shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,22 +34,16 @@ def build_session(app_name: str = "tallyhouse", master: str | None = None) -> Sp
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when none is configured."""
+    """The session's checkpoint directory, set to a folder of the warehouse when there is none."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster storage to share; a private
-        # scratch folder is only created here, never for a cluster master.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
