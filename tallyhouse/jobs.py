@@ -15,7 +15,7 @@ from tallyhouse.operators.cleaning import clean, cleaning_funnel as _funnel, rej
 from tallyhouse.operators.dedupe import survivors
 from tallyhouse.operators.enrichment import enrich
 from tallyhouse.plans import customers as cust
-from tallyhouse.plans import marts, metrics, quality
+from tallyhouse.plans import history, marts, metrics, quality
 from tallyhouse.sources.tables import ShopTables
 
 
@@ -398,3 +398,21 @@ def synth_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = ShopTables(spark, source_dir)
     return synth(spark, t.customers, t.products)
+
+
+# Histories and identities
+
+
+def monthly_revenue_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue split into completed, pending, cancelled, refunded and other sales."""
+    return history.monthly_revenue_by_status(_cleaned(spark, source_dir))
+
+
+def preview_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five rows of the enriched table for a quick look."""
+    return metrics.head(_enriched(spark, source_dir), 5)
+
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind each customer account, found through shared email addresses."""
+    return history.customer_identities(ShopTables(spark, source_dir).customers)

@@ -51,13 +51,13 @@ def attach_products(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def profit_column() -> F.Column:
-    """(unit_price − cost) × quantity as decimal(12,2); NULL without a cost."""
-    return ((F.col("unit_price") - F.col("cost")) * F.col("quantity")).cast("decimal(12,2)")
+    """(unit_price − cost) × quantity as decimal(12,2); NULL without a cost or beyond that type."""
+    return ((F.col("unit_price") - F.col("cost")) * F.col("quantity")).try_cast("decimal(12,2)")
 
 
 def margin_column(profit: F.Column, total: F.Column) -> F.Column:
-    """Rounded half away from zero to 2 places; NULL for a zero total."""
-    return F.round(F.try_divide(profit * 100, total), 2).cast("decimal(12,2)")
+    """Rounded half away from zero to 2 places; NULL for a zero total or beyond decimal(12,2)."""
+    return F.round(F.try_divide(profit * 100, total), 2).try_cast("decimal(12,2)")
 
 
 def enrich(

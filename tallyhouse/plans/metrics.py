@@ -502,8 +502,3 @@ def head(df: DataFrame, n: int = 5, order_by: list[Column] | None = None) -> Dat
     Ordered previews plan as a bounded top-n, so nothing is sorted globally.
     """
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
-
-
-def chronological(df: DataFrame, ts: str = "transaction_date", key: str = "transaction_id") -> DataFrame:
-    """Rows in time order, the key breaking ties (a range-partitioned sort for final outputs)."""
-    return df.orderBy(F.col(ts).asc_nulls_last(), F.col(key).asc_nulls_last())

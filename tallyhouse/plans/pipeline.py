@@ -277,7 +277,7 @@ def export_sample(cleaned: DataFrame, path: str, n: int = 10) -> DataFrame:
     """
     sample = cleaned.orderBy(F.col("transaction_id").asc_nulls_last()).limit(n)
     write_csv_table(sample.coalesce(1), path)
-    return read_csv_table(cleaned.sparkSession, path, CLEANED)
+    return read_csv_table(cleaned.sparkSession, path, CLEANED, multi_line=True)
 
 
 def land_raw_tables(spark: SparkSession, source: RawZone, raw_root: str) -> DataFrame:
@@ -298,7 +298,7 @@ def land_raw_tables(spark: SparkSession, source: RawZone, raw_root: str) -> Data
     out = None
     for name, (df, path, schema) in pairs.items():
         write_csv_table(df, path)
-        back = read_csv_table(spark, path, schema)
+        back = read_csv_table(spark, path, schema, multi_line=True)
         diff = multiset_difference(df, back).first()
         if diff["missing"] or diff["extra"]:
             raise ValueError(

@@ -24,7 +24,7 @@ from tallyhouse.plans.metrics import money_sum
 from tallyhouse.session import materialize
 
 FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value"]
-MIN_PARTITIONS = 8
+PARTITIONS = 8
 
 
 def customer_features(cleaned: DataFrame, as_of: date = date(2025, 1, 1)) -> DataFrame:
@@ -50,15 +50,14 @@ def customer_kmeans_segments(
     k: int = 4,
     seed: int = 42,
     as_of: date = date(2025, 1, 1),
-    partitions: int | None = None,
-    rows_per_partition: int = 250_000,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
-    """Each buyer's k-means cluster, features and stated segment."""
+    """Each buyer's k-means cluster, features and stated segment.
+
+    The seeded start depends on the layout, so ``partitions`` is fixed: raise it for very
+    many buyers, and expect other clusters then.
+    """
     feats = materialize(customer_features(cleaned, as_of))
-    if partitions is None:
-        # Sized from the data, not the cluster, so the layout stays reproducible.
-        buyers = feats.count()
-        partitions = max(MIN_PARTITIONS, -(-buyers // rows_per_partition))
     # A fixed layout (hash of the id, sorted within partitions) makes the
     # seeded k-means|| sampling, and so the clusters, independent of how the
     # input happened to be partitioned.

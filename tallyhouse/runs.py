@@ -14,9 +14,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans import pipeline
+from tallyhouse.plans import history, pipeline
 from tallyhouse.plans.pipeline import RawZone
 from tallyhouse.session import fresh_dir
+from tallyhouse.sources.landing import landing_file_counts, parse_landed_lines
+from tallyhouse.sources.tables import ShopTables
 
 
 def _zone(source_dir: str) -> RawZone:
@@ -173,3 +175,22 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{root}/quality_counts",
         f"{root}/_checkpoint",
     )
+
+
+def sale_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every version of every sale with its validity period; returns the written rows."""
+    tables, out = ShopTables(spark, source_dir), fresh_dir(spark, "version-history")
+    pipeline.write_path(history.sale_version_history(tables.purchases, tables.purchase_batches), out)
+    return spark.read.parquet(out)
+
+
+def ingest_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add landed CSV lines to the sales history and write the cleaned table, the malformed
+    lines and the counts per file; returns the cleaned rows."""
+    tables, out = ShopTables(spark, source_dir), fresh_dir(spark, "ingest")
+    parsed = parse_landed_lines(tables.landing_lines)
+    rejects = parsed.where("raw_line IS NOT NULL").select("file_name", "line_no", "raw_line")
+    pipeline.write_path(rejects, f"{out}/quarantine")
+    pipeline.write_path(landing_file_counts(parsed), f"{out}/file_counts")
+    pipeline.write_path(history.with_landed_sales(tables.purchases, tables.landing_lines), f"{out}/cleaned")
+    return spark.read.parquet(f"{out}/cleaned")

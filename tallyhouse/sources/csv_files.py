@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -43,13 +43,13 @@ READ_OPTIONS = {
     "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
+    # No timestamp pattern: Spark then reads a space or a T before the time, and any
+    # number of second fractions.
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
 }
+RAW_LINE = "_raw_line"
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -57,9 +57,29 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headered CSV folder with a declared schema (no inference)."""
-    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def _read(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+    with_raw = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
+    options = {**READ_OPTIONS, "columnNameOfCorruptRecord": RAW_LINE, "multiLine": str(multi_line).lower()}
+    return spark.read.schema(with_raw).options(**options).csv(path)
+
+
+def read_csv_rejects(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """The malformed lines that :func:`read_csv_table` leaves out: file_name and raw_line."""
+    df = _read(spark, path, schema, multi_line)
+    # Spark parses only the fields that a query uses; this condition, always true, uses all.
+    parsed = F.hash(*[F.col(f.name) for f in schema.fields]) >= -(2**31)
+    rejects = df.where(F.col(RAW_LINE).isNotNull() & parsed)
+    return rejects.select(F.col("_metadata.file_name").alias("file_name"), F.col(RAW_LINE).alias("raw_line"))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Read a headered CSV folder with a declared schema (no inference).
+
+    Lines that do not fit the schema are left out; :func:`read_csv_rejects` returns
+    them. Files are split between tasks. ``multi_line`` allows line breaks inside
+    quoted fields, but then one task reads a whole file, so keep such files small.
+    """
+    df = _read(spark, path, schema, multi_line).where(F.col(RAW_LINE).isNull())
     return df.select(
         *[
             F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -70,11 +90,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a small DataFrame as exactly one headered CSV file under ``path``."""
-    write_csv_table(df.coalesce(1), path)
-
-
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: rows of ``a`` missing from ``b`` and rows of ``b`` not in ``a``, as multisets."""
     missing = a.exceptAll(b).select(F.lit(1).alias("missing"), F.lit(0).alias("extra"))

@@ -24,7 +24,8 @@ from tallyhouse.schemas import TRANSACTIONS
 COLUMNS = [f.name for f in TRANSACTIONS.fields]
 HEADER = ",".join(COLUMNS)
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive, so that a long field costs no stack.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # Exactly 12 fields: the first, then 11 more each after a comma.
 WELL_SPLIT = "^" + _FIELD + "(?:," + _FIELD + "){11}$"
 

@@ -16,6 +16,8 @@ checkpoint.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,15 @@ def upsert_stream(
     """
     initialize(spark, table, spark.createDataFrame([], TRANSACTIONS))
 
+    stream_id: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TRANSACTION_COLUMNS)
-        apply_load(batch.sparkSession, table, rows, f"{name}:{batch_id}")
+        session = batch.sparkSession
+        if not stream_id:
+            # Batches are numbered from 0 in every checkpoint; its own id tells them apart.
+            stream_id.append(session.read.text(f"{checkpoint}/metadata").first().value)
+        stream = json.loads(stream_id[0])["id"]
+        apply_load(session, table, batch.select(*TRANSACTION_COLUMNS), f"{name}:{stream}:{batch_id}")
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
