@@ -58,7 +58,8 @@ def upsert_stream(
             # Batches are numbered from 0 in every checkpoint; its own id tells them apart.
             stream_id.append(session.read.text(f"{checkpoint}/metadata").first().value)
         stream = json.loads(stream_id[0])["id"]
-        apply_load(session, table, batch.select(*TRANSACTION_COLUMNS), f"{name}:{stream}:{batch_id}")
+        rows = batch.select(*TRANSACTION_COLUMNS)
+        apply_load(session, table, rows, f"{name}:{stream}:{batch_id}", stream=stream)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

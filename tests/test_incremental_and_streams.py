@@ -1,11 +1,15 @@
 """Incremental loads and streams end where a full rebuild ends, however they are fed."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs, runs
 from tallyhouse.duckdb_sql import duckdb_sql
 from tallyhouse.plans import incremental as inc
+from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources.tables import ShopTables
 from tests.helpers import assert_same_rows
@@ -67,18 +71,66 @@ def test_resume_after_stop(spark, tiny_dir):
     assert applied == [o[0] for o in order[1:3]]
 
 
-def test_moved_sale_empties_its_old_day(spark):
-    from datetime import datetime
-    from decimal import Decimal as D
+def _sale(sale_id, customer, day):
+    """A made-up sale of 5.00 on a day of March 2024."""
+    at = datetime(2024, 3, day, 10)
+    return (sale_id, customer, "P1", 1, Decimal("5.00"), Decimal("5.00"), None, None, "completed", at, None, None)
+
+
+HISTORY = [_sale("T1", "C1", 1), _sale("T2", "C2", 1), _sale("T3", "C1", 2), _sale("T4", "C4", 3)]
+# Moves a sale to another customer and day, empties a day, and adds a sale.
+LOAD = [_sale("T1", "C2", 2), _sale("T4", "C4", 5), _sale("T5", "C5", 4)]
+
+
+def _contents(spark, table):
+    return [_rows(part(spark)) for part in (table.cleaned, table.daily_sales, table.customer_totals)]
+
+
+@pytest.fixture(scope="module")
+def rebuilt(spark):
+    table = inc.SalesTable(fresh_dir(spark, "inc-rebuilt"), buckets=2, with_customers=True)
+    inc.initialize(spark, table, spark.createDataFrame(HISTORY + LOAD, TRANSACTIONS))
+    return _contents(spark, table)
 
-    from tallyhouse.schemas import TRANSACTIONS
 
-    # Made-up sale that a correction moves to the next day.
-    def row(ts):
-        return ("T1", "C1", "P1", 1, D("5.00"), D("5.00"), None, None, "completed", ts, None, None)
+@pytest.mark.parametrize("step", range(8))
+def test_stop_at_any_write_loses_nothing(spark, monkeypatch, rebuilt, step):
+    """A stop may come after old days are deleted and before new ones are in place."""
+    table = inc.SalesTable(fresh_dir(spark, "inc-stop"), buckets=2, with_customers=True)
+    inc.initialize(spark, table, spark.createDataFrame(HISTORY, TRANSACTIONS))
+    batch = spark.createDataFrame(LOAD, TRANSACTIONS)
 
-    history = spark.createDataFrame([row(datetime(2024, 3, 1, 10))], TRANSACTIONS)
-    fix = spark.createDataFrame([row(datetime(2024, 3, 2, 10))], TRANSACTIONS)
+    done = []
+
+    def stops(write, lose_days):
+        def call(*args, **kwargs):
+            if len(done) == step:
+                if lose_days:
+                    path, column = args[1], args[2]
+                    lost = [r[0] for r in args[0].select(column).distinct().collect()]
+                    schema = args[0].drop(column).schema
+                    real_empty(spark, path, column, lost, schema)
+                raise InterruptedError
+            done.append(1)
+            return write(*args, **kwargs)
+
+        return call
+
+    real_empty = inc._empty_partitions
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "_write_partitions", stops(inc._write_partitions, True))
+        patch.setattr(inc, "_empty_partitions", stops(real_empty, False))
+        patch.setattr(inc, "_log", stops(inc._log, False))
+        with pytest.raises(InterruptedError):
+            inc.apply_load(spark, table, batch, "load")
+    inc.apply_loads(spark, table, batch.selectExpr("'load' AS load_id", "current_timestamp() AS loaded_at", "*"))
+
+    assert _contents(spark, table) == rebuilt
+
+
+def test_moved_sale_empties_its_old_day(spark):
+    history = spark.createDataFrame([_sale("T1", "C1", 1)], TRANSACTIONS)
+    fix = spark.createDataFrame([_sale("T1", "C1", 2)], TRANSACTIONS)
     table = inc.SalesTable(fresh_dir(spark, "inc-move"))
     inc.initialize(spark, table, history)
     inc.apply_load(spark, table, fix, "fix")
