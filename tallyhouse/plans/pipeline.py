@@ -27,6 +27,7 @@ from tallyhouse.operators.cleaning import clean, cleaning_funnel, rejected_rows
 from tallyhouse.operators.enrichment import enrich
 from tallyhouse.plans import marts, metrics
 from tallyhouse.schemas import CLEANED, CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tallyhouse.session import materialize
 from tallyhouse.sources.csv_files import read_csv_table, write_csv_table
 
 CLEANED_PATH = "processed/transactions"
@@ -228,43 +229,51 @@ STAGE_TABLES = {
 def publish_tables(
     spark: SparkSession, out_root: str, database: str, location: str | None = None
 ) -> DataFrame:
-    """Publish the six stage tables by name in ``database``, replacing earlier versions.
+    """Publish the six stage tables by name in ``database``.
 
-    Returns (table_name, row_count) as counted through the published names.
+    A name is an external table over the written folder, so nothing is copied;
+    publishing again points the names at the new folders. Returns (table_name,
+    row_count) as counted through the published names.
     """
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    out = None
     for name, rel in STAGE_TABLES.items():
-        spark.read.parquet(_join(out_root, rel)).write.mode("overwrite").saveAsTable(
-            f"`{database}`.`{name}`"
-        )
-        row = spark.sql(
-            f"SELECT '{name}' AS table_name, count(*) AS row_count FROM `{database}`.`{name}`"
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        table, path = f"`{database}`.`{name}`", _join(out_root, rel)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
+    return _row_counts({name: spark.table(f"`{database}`.`{name}`") for name in STAGE_TABLES})
+
 
+MARTS = ("fct_sales", "dim_customers", "dim_products", "dim_date")
 
-MART_BUILDERS = ("fct_sales", "dim_customers", "dim_products", "dim_date")
 
+def build_marts(
+    spark: SparkSession, raw: RawZone, out_root: str, names: tuple[str, ...] = MARTS
+) -> dict[str, DataFrame]:
+    """Write the named marts under ``marts/``; return them read back.
 
-def build_marts(spark: SparkSession, raw: RawZone, out_root: str) -> dict[str, DataFrame]:
-    """Write the sales fact and the three dimensions under ``marts/``; return them read back."""
+    Only the inputs of those marts are read. Sales are cleaned once, and kept in
+    the shared folder if several marts need them.
+    """
     tx, customers, products = raw.read(spark)
-    cleaned = clean(tx).checkpoint()
-    built = {
+    cleaned = clean(tx)
+    if len(set(names) - {"dim_products"}) > 1:
+        cleaned = materialize(cleaned)
+    plans = {
         "fct_sales": marts.fct_sales(cleaned, products),
         "dim_customers": marts.dim_customers(customers, cleaned),
         "dim_products": marts.dim_products(products),
         "dim_date": marts.dim_date(cleaned),
     }
     out = {}
-    for name, df in built.items():
+    for name in names:
         path = _join(out_root, f"{MARTS_PATH}/{name}")
-        write_path(df, path)
+        write_path(plans[name], path)
         out[name] = spark.read.parquet(path)
     return out
 

@@ -13,12 +13,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.operators.dedupe import canonical_rows
 from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.session import materialize
 
 # Value domains of generated transactions.
 PAYMENT_METHODS = ["credit_card", "debit_card", "paypal", "bank_transfer", "apple_pay"]
@@ -41,15 +41,19 @@ def draw(seed: int, purpose: str) -> Column:
 
 
 def dense_index(df: DataFrame, column: str) -> DataFrame:
-    """Number the rows 0..n-1 in ``column`` order, distributed.
+    """Number the rows 0..n-1 in ``column`` order in ``_idx``, distributed.
 
-    ``zipWithIndex`` counts each partition and numbers rows from those
-    counts, without moving rows to the driver.
+    Rows are sorted into ranges and numbered within each; the ranges before a row's
+    own then add their sizes. Only those sizes, one row for each range, meet in one task.
     """
-    ordered = df.orderBy(column)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    schema = T.StructType(df.schema.fields + [T.StructField("_idx", T.LongType())])
-    return df.sparkSession.createDataFrame(indexed, schema)
+    # The id holds the partition above bit 33 and the row within it below.
+    placed = materialize(df.orderBy(column).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = F.col("_id") - F.shiftleft("_range", 33)
+    return placed.join(starts, "_range").select(*df.columns, (F.col("_start") + within).alias("_idx"))
 
 
 def _pick(u: Column, choices: list[str]) -> Column:

@@ -83,28 +83,28 @@ def export_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.export_sample(cleaned, fresh_dir(spark, "sample"))
 
 
+def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"), (name,))[name]
+
+
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the marts; return the sales fact as written."""
-    return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"))["fct_sales"]
+    """Write the sales fact; return it as written."""
+    return _mart(spark, source_dir, "fct_sales")
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the marts; return the customer dimension as written."""
-    return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"))[
-        "dim_customers"
-    ]
+    """Write the customer dimension; return it as written."""
+    return _mart(spark, source_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the marts; return the product dimension as written."""
-    return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"))[
-        "dim_products"
-    ]
+    """Write the product dimension; return it as written."""
+    return _mart(spark, source_dir, "dim_products")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the marts; return the date dimension as written."""
-    return pipeline.build_marts(spark, _zone(source_dir), fresh_dir(spark, "marts"))["dim_date"]
+    """Write the date dimension; return it as written."""
+    return _mart(spark, source_dir, "dim_date")
 
 
 def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,15 +60,15 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 def _read(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
     with_raw = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
     options = {**READ_OPTIONS, "columnNameOfCorruptRecord": RAW_LINE, "multiLine": str(multi_line).lower()}
-    return spark.read.schema(with_raw).options(**options).csv(path)
+    df = spark.read.schema(with_raw).options(**options).csv(path)
+    # Spark parses only the fields that a query uses, so which lines are malformed would depend
+    # on the query; this condition, always true, uses all fields.
+    return df.where(F.hash(*[F.col(f.name) for f in schema.fields]) >= -(2**31))
 
 
 def read_csv_rejects(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """The malformed lines that :func:`read_csv_table` leaves out: file_name and raw_line."""
-    df = _read(spark, path, schema, multi_line)
-    # Spark parses only the fields that a query uses; this condition, always true, uses all.
-    parsed = F.hash(*[F.col(f.name) for f in schema.fields]) >= -(2**31)
-    rejects = df.where(F.col(RAW_LINE).isNotNull() & parsed)
+    rejects = _read(spark, path, schema, multi_line).where(F.col(RAW_LINE).isNotNull())
     return rejects.select(F.col("_metadata.file_name").alias("file_name"), F.col(RAW_LINE).alias("raw_line"))
 
 
@@ -92,10 +92,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
 
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: rows of ``a`` missing from ``b`` and rows of ``b`` not in ``a``, as multisets."""
-    missing = a.exceptAll(b).select(F.lit(1).alias("missing"), F.lit(0).alias("extra"))
-    extra = b.exceptAll(a).select(F.lit(0).alias("missing"), F.lit(1).alias("extra"))
-    both = missing.unionByName(extra)
-    return both.agg(
-        F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing"),
-        F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint").alias("extra"),
+    signed = a.withColumn("_copies", F.lit(1)).unionByName(b.withColumn("_copies", F.lit(-1)))
+    surplus = signed.groupBy(*a.columns).agg(F.sum("_copies").alias("_surplus"))
+    return surplus.agg(
+        F.coalesce(F.sum(F.greatest("_surplus", F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.greatest(-F.col("_surplus"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra"),
     )

@@ -4,9 +4,11 @@ import os
 from datetime import date, datetime
 from decimal import Decimal as D
 
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
 from tallyhouse.schemas import CUSTOMERS, TRANSACTIONS
 from tallyhouse.session import fresh_dir
-from tallyhouse.sources.csv_files import multiset_difference, read_csv_table, write_csv_table
+from tallyhouse.sources.csv_files import multiset_difference, read_csv_rejects, read_csv_table, write_csv_table
 
 
 def test_awkward_text_survives(spark):
@@ -43,3 +45,14 @@ def test_money_and_microseconds_survive(spark):
     first = sorted(f for f in os.listdir(local) if f.endswith(".csv"))[0]
     with open(os.path.join(local, first), encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(f.name for f in TRANSACTIONS.fields)
+
+
+def test_every_query_leaves_out_the_same_malformed_lines(spark):
+    # Made-up file whose second line has text in the number column.
+    schema = StructType([StructField("name", StringType()), StructField("quantity", IntegerType())])
+    path = fresh_dir(spark, "csv-test")
+    spark.createDataFrame([("name,quantity\na,1\nb,abc\nc,3",)], "value string").coalesce(1).write.text(path)
+    table = read_csv_table(spark, path, schema)
+    assert table.count() == 2
+    assert [r.name for r in table.select("name").collect()] == ["a", "c"]
+    assert [r.raw_line for r in read_csv_rejects(spark, path, schema).collect()] == ["b,abc"]

@@ -12,7 +12,7 @@ REPORTS = [
     if not name.startswith("_") and fn.__module__ == "tallyhouse.jobs"
 ]
 # Reports whose whole point is Python-side work (Spark ML feature vectors).
-PYTHON_ALLOWED = {"customer_kmeans_segments", "synth_transactions"}
+PYTHON_ALLOWED = {"customer_kmeans_segments"}
 
 
 def plan_text(df) -> str:

@@ -60,6 +60,15 @@ def test_rerun_replaces_outputs(spark, tiny_dir):
     assert dict(first)["cleaned"] == clean(zone.read(spark)[0]).count()
 
 
+def test_publishing_again_points_the_names_at_the_new_run(spark, tiny_dir, odd_dir):
+    database = "shop_" + os.path.basename(fresh_dir(spark, "published")).replace("-", "_")
+    for folder in (tiny_dir, odd_dir):
+        out = fresh_dir(spark, "publish-test")
+        written = pipeline.run_all_stages(spark, RawZone.parquet_tables(folder), out).written
+        published = pipeline.publish_tables(spark, out, database)
+        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, written.collect()))
+
+
 def test_landed_csv_reads_back_losslessly(spark, odd_dir):
     counts = {r["table_name"]: r["row_count"] for r in runs.land_raw_tables(spark, odd_dir).collect()}
     zone = RawZone.parquet_tables(odd_dir)
