@@ -73,7 +73,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--history", required=True)
     p.add_argument("--batches", required=True)
     p.add_argument("--table", required=True)
-    p.add_argument("--buckets", type=int, default=64)
 
     p = sub.add_parser("publish", help="publish the six stage tables in a SQL database")
     p.add_argument("--out", required=True)
@@ -120,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.write_path(parsed, args.out)
         landing_file_counts(spark.read.parquet(args.out)).show(truncate=False)
     elif args.command == "incremental":
-        table = incremental.SalesTable(args.table, buckets=args.buckets)
+        table = incremental.SalesTable(args.table)
         history = spark.read.schema(TRANSACTIONS).parquet(args.history)
         batches = spark.read.schema(PURCHASE_BATCHES).parquet(args.batches)
         incremental.initialize(spark, table, history)

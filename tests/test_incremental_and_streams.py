@@ -88,15 +88,15 @@ def _contents(spark, table):
 
 @pytest.fixture(scope="module")
 def rebuilt(spark):
-    table = inc.SalesTable(fresh_dir(spark, "inc-rebuilt"), buckets=2, with_customers=True)
+    table = inc.SalesTable(fresh_dir(spark, "inc-rebuilt"), with_customers=True)
     inc.initialize(spark, table, spark.createDataFrame(HISTORY + LOAD, TRANSACTIONS))
     return _contents(spark, table)
 
 
-@pytest.mark.parametrize("step", range(8))
+@pytest.mark.parametrize("step", range(9))
 def test_stop_at_any_write_loses_nothing(spark, monkeypatch, rebuilt, step):
     """A stop may come after old days are deleted and before new ones are in place."""
-    table = inc.SalesTable(fresh_dir(spark, "inc-stop"), buckets=2, with_customers=True)
+    table = inc.SalesTable(fresh_dir(spark, "inc-stop"), with_customers=True)
     inc.initialize(spark, table, spark.createDataFrame(HISTORY, TRANSACTIONS))
     batch = spark.createDataFrame(LOAD, TRANSACTIONS)
 
@@ -139,6 +139,23 @@ def test_moved_sale_empties_its_old_day(spark):
     assert [r["transaction_date"].day for r in table.cleaned(spark).collect()] == [2]
 
 
+def test_sales_without_a_date_stay_when_a_load_adds_another(spark):
+    """A missing date is a day of its own, which loads read, extend and empty as any other."""
+
+    def undated(sale_id):
+        return tuple(None if isinstance(v, datetime) else v for v in _sale(sale_id, "C1", 1))
+
+    table = inc.SalesTable(fresh_dir(spark, "inc-undated"), with_customers=True)
+    inc.initialize(spark, table, spark.createDataFrame([undated("T1")], TRANSACTIONS))
+    inc.apply_load(spark, table, spark.createDataFrame([undated("T2")], TRANSACTIONS), "second")
+    assert sorted(r["transaction_id"] for r in table.cleaned(spark).collect()) == ["T1", "T2"]
+    assert [r["transactions"] for r in table.customer_totals(spark).collect()] == [2]
+    dated = spark.createDataFrame([_sale("T1", "C1", 1), _sale("T2", "C1", 2)], TRANSACTIONS)
+    inc.apply_load(spark, table, dated, "dates")
+    assert sorted(r["sale_date"].day for r in table.daily_sales(spark).collect()) == [1, 2]
+    assert [r["transactions"] for r in table.customer_totals(spark).collect()] == [2]
+
+
 def test_stream_restarts_without_losing_or_repeating_rows(spark, tiny_dir):
     from tallyhouse.plans.incremental import SalesTable
     from tallyhouse.streaming import jobs as streaming
