@@ -38,8 +38,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the least doc_id."""
-    return chosen(docs, near_duplicates.near_duplicates(docs))
+    """Exactly one row of each group of near-duplicates, one with the least doc_id.
+
+    Rows are told apart by a number of their own, because several may have one doc_id or none.
+    """
+    path = fresh_dir(spark, "numbered-documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = numbered.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id")
+    first = first.agg(F.min_by("row_number", order).alias("row_number"))
+    return numbered.join(first, "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,3 +14,13 @@ def test_stages_keep_the_columns_and_packing_takes_all_that_is_left(spark, odd_d
         before = docs.count()
     pieces = corpus_pipeline.pack(spark, docs, odd_dir)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_a_repeated_row_keeps_its_text_once(spark, odd_dir):
+    # Made-up texts: one row twice, and copies of another text without a doc_id.
+    first, second, third = (" ".join(f"{word}{i}" for i in range(80)) for word in ("kalo", "misu", "tren"))
+    rows = [(1, first), (1, first), (5, second), (None, second), (None, second), (None, third), (None, third)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, odd_dir)
+    left = corpus_pipeline.drop_repeated_passages(spark, left, odd_dir)
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == [(first, 1), (second, 5), (third, None)]
