@@ -4,13 +4,16 @@ A document is the set of its word shingles. A tree of nodes splits the documents
 every node picks a minwise token at random, and documents with the same token
 go to the same child, so similar sets tend to stay together. Nodes that are small
 enough are compared exhaustively, the others branch on. Independent trees are
-repeated until hardly any pair can have been separated in all of them. Links
-count only when confirmed on the full sets.
+repeated until hardly any pair can have been separated in all of them. A large
+node is mostly copies of one text, which may be all that links them: its hub, the
+member most like the node as a whole, is compared with every member before they
+part. Links count only when confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,9 +92,12 @@ def as_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def small_nodes(sets: DataFrame, root: str) -> DataFrame:
+def small_nodes(sets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Nodes to compare, as rows of node and set_key, each within the bounds of one task.
 
+    Also returns the members of all larger nodes, at every depth, as rows of node,
+    set_key and members, the node's size.
+
     Documents that agree on as many tokens as the greatest depth are nearly equal. A
     node still too large there is dealt into parts by hash; its least member joins
     every part, and other trees deal anew.
@@ -114,7 +120,7 @@ def small_nodes(sets: DataFrame, root: str) -> DataFrame:
     rows = map_text(
         sets.select("set_key", "n_shingles", "tokens"), start, "set_key long, n_shingles long, path array<long>", column="tokens"
     )
-    found = []
+    found, large = [], []
     for level, depth in enumerate(DEPTHS):
         rows.write.parquet(f"{root}/depth-{depth}")
         rows = spark.read.schema(rows.schema).parquet(f"{root}/depth-{depth}")
@@ -132,11 +138,81 @@ def small_nodes(sets: DataFrame, root: str) -> DataFrame:
             part = F.pmod(F.xxhash64("node", "set_key"), parts)
             dealt = placed.where(~small).select(F.xxhash64("node", part).alias("node"), "set_key", "least")
             found += [dealt.select("node", "set_key"), dealt.select("node", F.col("least").alias("set_key")).distinct()]
+        large.append(placed.where(~small).select("node", "set_key", "members"))
         rows = placed.where(~small).select("set_key", "n_shingles", "path")
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.unionByName(more)
-    return nodes
+    return reduce(DataFrame.unionByName, found), reduce(DataFrame.unionByName, large)
+
+
+def least_agreement(threshold: float) -> float:
+    """Share of equal tokens four standard errors below that of sets as similar as ``threshold``."""
+    return threshold - 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
+
+
+def token_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
+
+
+def hub_groups(large: DataFrame, sets: DataFrame, threshold: float, root: str) -> DataFrame:
+    """Groups of a large node's hub and members that may be similar to it, as rows of group and set_key.
+
+    The most common token at each place, taken from a sample of the node, describes the
+    text that its members were copied from; the hub is the member that agrees with it
+    most. Members are dealt into groups that one task can hold, each with the hub.
+    """
+    spark = large.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    held = written(large.join(sets.select("set_key", "n_shingles", "tokens"), "set_key"), "large-nodes")
+
+    def center(rows: dict[str, np.ndarray]) -> list[np.ndarray]:
+        common = []
+        for column in np.frombuffer(b"".join(rows["tokens"]), np.uint32).reshape(-1, TOKENS).T:
+            values, counts = np.unique(column, return_counts=True)
+            common.append(values[counts.argmax()])
+        return [rows["node"][:1], np.array([np.array(common, np.uint32).tobytes()], object)]
+
+    sample = held.where(F.pmod(F.xxhash64("set_key"), "members") < NODE_ROWS).select("node", "tokens")
+    centers = written(map_groups(sample, "node", center, "node long, center binary"), "centers")
+
+    def agreement():
+        def apply(batch):
+            equal = token_rows(batch.column("tokens")) == token_rows(batch.column("center"))
+            return {c: batch.column(c) for c in ("node", "set_key")} | {"equal": equal.sum(1)}
+
+        return apply
+
+    scored = map_text(
+        held.join(centers, "node").select("node", "set_key", "tokens", "center"), agreement,
+        "node long, set_key long, equal long", column="tokens",
+    )
+    hubs = scored.groupBy("node").agg(F.max(F.struct("equal", "set_key"))["set_key"].alias("hub"))
+    described = sets.select(F.col("set_key").alias("hub"), F.col("n_shingles").alias("hub_shingles"), F.col("tokens").alias("hub_tokens"))
+    hubs = written(hubs.join(described, "hub"), "hubs")
+
+    def near():
+        def apply(batch):
+            sizes, hub_sizes = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_shingles"))
+            likely = (token_rows(batch.column("tokens")) == token_rows(batch.column("hub_tokens"))).mean(1) >= least_agreement(threshold)
+            likely &= np.minimum(sizes, hub_sizes) >= threshold * np.maximum(sizes, hub_sizes)
+            likely = pa.array(np.flatnonzero(likely))
+            return {c: batch.column(c).take(likely) for c in ("hub", "set_key", "n_shingles")}
+
+        return apply
+
+    members = held.join(hubs, "node").where("set_key <> hub")
+    members = map_text(
+        members.select("hub", "set_key", "n_shingles", "tokens", "hub_shingles", "hub_tokens"), near,
+        "hub long, set_key long, n_shingles long", column="tokens",
+    )
+    members = written(members.distinct(), "hub-members")
+    sizes = members.groupBy("hub").agg(
+        F.ceil(F.greatest(F.count("*") / NODE_ROWS, F.sum("n_shingles") / NODE_SHINGLES)).alias("parts")
+    )
+    dealt = members.join(sizes, "hub").select(F.xxhash64("hub", F.pmod(F.xxhash64("set_key"), "parts")).alias("group"), "hub", "set_key")
+    return dealt.select("group", "set_key").unionByName(dealt.select("group", F.col("hub").alias("set_key")).distinct())
 
 
 def likely_groups(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -146,7 +222,7 @@ def likely_groups(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     errors below the threshold are not linked. The same group found in several trees is
     one.
     """
-    least = threshold - 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
+    least = least_agreement(threshold)
 
     def group(rows: dict[str, np.ndarray]) -> list[np.ndarray] | None:
         keys, first = np.unique(rows["set_key"], return_index=True)
@@ -252,7 +328,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int
     )
     sets.write.parquet(f"{root}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{root}/sets")
-    groups = likely_groups(small_nodes(sets, root), sets, threshold_pct / 100)
+    nodes, large = small_nodes(sets, root)
+    groups = likely_groups(nodes, sets, threshold_pct / 100)
+    if not large.isEmpty():
+        groups = groups.unionByName(hub_groups(large, sets, threshold_pct / 100, root))
     groups.write.parquet(f"{root}/groups")
     groups = spark.read.schema("group long, set_key long").parquet(f"{root}/groups")
     found = connected_components(confirmed_links(groups, docs, sets, shingle_words, threshold_pct))

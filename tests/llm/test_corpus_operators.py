@@ -165,6 +165,23 @@ def test_near_duplicates_match_all_pairs(docs, nothing, width, percent):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_edited_copies_of_one_text_stay_together(spark):
+    """Thousands of copies that are similar to the original only, each edited in places of its own."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(400)]
+    texts = [original]
+    for i in range(4000):  # made-up edits, each of which changes three shingles
+        words = list(original)
+        for at in rng.sample(range(5, 395, 5), 10):
+            words[at] = f"e{i}x{at}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    assert all(100 * len(s & sets[0]) >= 85 * len(s | sets[0]) for s in sets)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs.repartition(8), 3, 85).collect()
+    assert [r.doc_id for r in rows if r.component_id != 0] == []
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_repeated_passages_match_all_strings(docs, nothing, monkeypatch, crowded):
     if crowded:  # every group of segments takes the way meant for very common passages
