@@ -2,9 +2,9 @@
 
 Every term of a text, a run of five words, votes on each bit of the fingerprint
 with its hash and a weight that grows slowly with its count. The share of equal
-bits estimates the angle between two texts' term vectors. To find fingerprints
-within ``radius`` bits, they are cut into ``radius + 1`` blocks: of two that close,
-one block at least is equal, so a table per block finds every pair.
+bits estimates the angle between two texts' term vectors. Similar texts may differ
+in dozens of bits, spread over every part of the fingerprint, so that no table of
+equal parts finds them all: fingerprints are compared bit by bit, in packed words.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import arrow_schema_of, text_slices
+from tallyhouse.llm.batches import arrow_schema_of, map_text, text_slices
 from tallyhouse.llm.text_hashes import MULTIPLIER, WordHasher, ordered_shingles
 from tallyhouse.session import fresh_dir
 
@@ -130,28 +130,44 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return found.where(F.col("fingerprint").isNotNull()).select(*names).unionByName(seams)
 
 
-def count_near(queries: DataFrame, prints: DataFrame, radius: int = 7) -> DataFrame:
-    """For each distinct ``fingerprint`` of ``queries``, the rows of ``prints`` within ``radius`` bits, as ``n_near``.
+def radius_of(similarity: float) -> int:
+    """Bits by which two texts are expected to differ if their sets of terms have this Jaccard similarity."""
+    return round(BITS * np.arccos(2 * similarity / (1 + similarity)) / np.pi)
 
-    Equal fingerprints are one entry with its number of rows, so many copies cost
-    no more than one. ``radius + 1`` must divide the fingerprint's hexadecimal digits.
-    """
-    digits, blocks = BITS // 4, radius + 1
-    if digits % blocks:
-        raise ValueError(f"radius + 1 must divide {digits}")
-    width = digits // blocks
 
-    def words(c: Column) -> list[Column]:
-        return [F.conv(F.substring(c, 1 + i, 8), 16, 10).cast("long") for i in range(0, digits, 8)]
+def packed(prints: list[str]) -> np.ndarray:
+    """Hexadecimal fingerprints as rows of 64-bit words."""
+    return np.frombuffer(bytes.fromhex("".join(prints)), np.uint64).reshape(-1, BITS // 64)
+
 
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        cut = [F.substring("fingerprint", 1 + i * width, width) for i in range(blocks)]
-        return df.select(F.col("fingerprint").alias(name), *(["rows"] if "rows" in df.columns else []), F.posexplode(F.array(*cut)).alias("block", "bits"))
+def count_near(queries: DataFrame, prints: DataFrame, radius: int = radius_of(0.8)) -> DataFrame:
+    """For each distinct ``fingerprint`` of ``queries``, the rows of ``prints`` within ``radius`` bits, as ``n_near``.
+
+    The default radius stands for texts that are 80% alike. Every pair is compared, so
+    none is missed. Equal fingerprints are one entry with its number of rows, so many
+    copies cost no more than one. The distinct queries are held in memory, 32 bytes each.
+    """
+    spark = queries.sparkSession
+    asked = spark.sparkContext.broadcast(packed(queries.select("fingerprint").distinct().toArrow().column(0).to_pylist()))
+
+    def start():
+        def apply(batch):
+            words = np.ascontiguousarray(packed(batch.column("fingerprint").to_pylist()).T)
+            rows = batch.column("rows").to_numpy()
+            found, totals = [], []
+            for query in asked.value:
+                # Half of the bits rule out nearly all texts that are not alike.
+                apart = np.bitwise_count(words[0] ^ query[0]) + np.bitwise_count(words[1] ^ query[1])
+                near = np.flatnonzero(apart <= radius)
+                if len(near):
+                    near = near[np.bitwise_count(words[:, near] ^ query[:, None]).sum(0, dtype=int) <= radius]
+                if len(near):
+                    found.append(query.tobytes().hex())
+                    totals.append(rows[near].sum())
+            return {"fingerprint": found, "n_near": totals}
+
+        return apply
 
     entries = prints.groupBy("fingerprint").agg(F.count("*").alias("rows"))
-    pairs = tables(queries.select("fingerprint").distinct(), "a").join(tables(entries, "b"), ["block", "bits"])
-    apart = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(words(F.col("a")), words(F.col("b")))), F.lit(0))
-    equal = [F.substring("a", 1 + i * width, width) == F.substring("b", 1 + i * width, width) for i in range(blocks)]
-    earliest = F.array_position(F.array(*equal), True) - 1  # each pair counts in one table
-    near = pairs.where((F.col("block") == earliest) & (apart <= radius))
-    return near.groupBy(F.col("a").alias("fingerprint")).agg(F.sum("rows").alias("n_near"))
+    near = map_text(entries, start, "fingerprint string, n_near long", column=None)
+    return near.groupBy("fingerprint").agg(F.sum("n_near").alias("n_near"))

@@ -35,7 +35,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents; for every hundredth id, also how many documents lie within seven bits."""
+    """Fingerprints of all documents; for every hundredth id, also how many documents are about 80% alike."""
     prints = fingerprints.fingerprint_documents(table(spark, folder, "documents"))
     path = fresh_dir(spark, "document-fingerprints")
     prints.write.parquet(path)

@@ -215,15 +215,35 @@ def test_fingerprints_of_edited_texts(docs, nothing):
     assert fingerprints.fingerprint_documents(nothing).count() == 0
 
 
-def test_block_tables_find_every_close_fingerprint(spark):
+@pytest.mark.parametrize("radius", [7, 39])
+def test_every_close_fingerprint_is_found(spark, radius):
     rng = random.Random(3)
     values = [rng.getrandbits(256) for _ in range(40)]
-    for v in values[:20]:  # neighbours at 1 to 12 bits
-        values += [v ^ sum(1 << b for b in rng.sample(range(256), n)) for n in range(1, 13, 2)]
+    for v in values[:20]:  # neighbours at 1 to 40 bits
+        values += [v ^ sum(1 << b for b in rng.sample(range(256), n)) for n in (*range(1, 13, 2), 38, 39, 40)]
     values += values[:1] * 5
     prints = spark.createDataFrame([(f"{v:064x}",) for v in values], "fingerprint string")
-    got = {r.fingerprint: r.n_near for r in fingerprints.count_near(prints, prints).collect()}
-    assert got == {f"{v:064x}": sum((v ^ w).bit_count() <= 7 for w in values) for v in values}
+    got = {r.fingerprint: r.n_near for r in fingerprints.count_near(prints, prints, radius).collect()}
+    assert got == {f"{v:064x}": sum((v ^ w).bit_count() <= radius for w in values) for v in values}
+
+
+def test_edited_texts_count_as_near(spark):
+    """Texts over 85% alike are near each other, unrelated ones are not."""
+    rng = random.Random(9)
+    texts, want = [], []
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(400)]
+        texts.append(" ".join(words))
+        for _ in range(group):  # made-up edits: two words, so ten of 396 terms
+            edited = list(words)
+            for at in rng.sample(range(10, 390, 10), 2):
+                edited[at] = f"e{len(texts)}"
+            texts.append(" ".join(edited))
+        want += [group + 1] * (group + 1)
+    prints = fingerprints.Fingerprinter()
+    table = spark.createDataFrame([(i, prints(t).hex()) for i, t in enumerate(texts)], "doc_id long, fingerprint string")
+    near = table.join(fingerprints.count_near(table, table), "fingerprint")
+    assert [r.n_near for r in near.orderBy("doc_id").collect()] == want
 
 
 def test_archives_give_every_page_once_in_order(spark):
