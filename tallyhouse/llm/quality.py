@@ -65,9 +65,9 @@ def repeated_words(tokens: Column) -> Column:
 
 
 def with_text_statistics(docs: DataFrame, text: Column, prefix: str = "") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, names led by ``prefix``.
+    """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words, names led by ``prefix``.
 
-    A missing text has no words.
+    Lines without a word do not count. A missing text has no words.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     packed = F.regexp_replace(text, SPACE, "")
@@ -76,12 +76,12 @@ def with_text_statistics(docs: DataFrame, text: Column, prefix: str = "") -> Dat
         "n_words": let(words(text), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("again"))),
         "word_chars": F.length(packed),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_lines": let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("again"))),
     }
-    both = f"{prefix}n_words"
-    return docs.withColumns({prefix + name: c.cast("long") if name != "n_words" else c for name, c in statistics.items()}).withColumns(
-        {both: F.col(both)["n"].cast("long"), f"{prefix}n_repeat_words": F.col(both)["again"].cast("long")}
-    )
+    pairs = {"n_words": "n_repeat_words", "n_lines": "n_dup_lines"}
+    docs = docs.withColumns({prefix + name: c if name in pairs else c.cast("long") for name, c in statistics.items()})
+    both = {prefix + n: F.col(prefix + n)["n"].cast("long") for n in pairs}
+    return docs.withColumns(both | {prefix + again: F.col(prefix + n)["again"].cast("long") for n, again in pairs.items()})
 
 
 def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
@@ -107,7 +107,7 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
         {
             "base_failed": (n < 50) | (100 * F.col("n_repeat_words") > 50 * n),
             "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-            "dup_line_share": F.col("n_dup_lines") / F.greatest(n, F.lit(1)),
+            "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
             "repeat_share": F.col("n_repeat_words") / F.greatest(n, F.lit(1)),
         }
     )

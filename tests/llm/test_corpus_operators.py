@@ -139,6 +139,23 @@ def test_quality_statistics_and_verdicts(docs, nothing):
     assert quality.judge(nothing).count() == 0
 
 
+def judged(spark, rows):
+    """Whether each made-up text (text, source) of one language is kept, in order."""
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    return [r.kept for r in quality.judge(docs).orderBy("doc_id").collect()]
+
+
+def prose(name, symbols=0):
+    """80 words of five letters or more, and so many symbols among them."""
+    return " ".join([f"{name}word{i}" for i in range(80)] + ["#" * symbols] * bool(symbols))
+
+
+def test_texts_with_half_their_lines_repeated_are_dropped(spark):
+    lines = [" ".join(f"line{i}word{j}" for j in range(8)) for i in range(20)]
+    teasers = "".join(f"{line}\nRead more\n" for line in lines)
+    assert judged(spark, [(prose(f"t{i}"), "s") for i in range(120)] + [(teasers, "s")]) == [True] * 120 + [False]
+
+
 def shingle_sets(width):
     out = {}
     for doc_id, text, *_ in corpus():
