@@ -9,7 +9,7 @@ is no burden. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fresh_dir
@@ -84,6 +84,24 @@ def with_text_statistics(docs: DataFrame, text: Column, prefix: str = "") -> Dat
     return docs.withColumns(both | {prefix + again: F.col(prefix + n)["again"].cast("long") for n, again in pairs.items()})
 
 
+def quartiles(sketch: Column) -> list[Column]:
+    """Lower quartile, median and upper quartile; NULL for an empty or missing sketch."""
+    filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
+    return [F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+
+
+def with_other_sources(sketches: DataFrame) -> DataFrame:
+    """Add to each source's sketches those of its language's other sources, merged, with names led by ``other_``."""
+    orders = [F.col("source"), F.col("source").desc()]
+    ahead = [Window.partitionBy("lang").orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in orders]
+
+    def others(c: str) -> Column:
+        sides = [F.kll_merge_agg_double(c).over(w) for w in ahead]
+        return F.coalesce(F.kll_sketch_merge_double(*sides), *sides)
+
+    return sketches.withColumns({f"other_{c}": others(c) for c in SHARES})
+
+
 def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     """Statistics and verdict per row of ``docs`` (doc_id, text, lang, source).
 
@@ -91,14 +109,17 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     repeated windows. Of the others, ``kept`` drops those whose share of symbols,
     duplicate lines or repeated words lies further above their group's upper quartile
     than ``reach`` times the range between its quartiles, and above a floor (SHARES).
-    Quartiles stay put while under a quarter of a group is bad. A group is a language
-    and source; a missing one is a value of its own. Small groups use their language.
-    Repeated rows count and are returned as often as they come.
+    A group is a language and source; a missing one is a value of its own. Its upper
+    quartile is no guide once over a quarter of it is bad, so the limit lies no further
+    above the median than in the language's other sources, or than the lower quartile
+    allows. That holds while under half of a group is bad. Small groups use their
+    language. Equal texts of a group count once in its limits; repeated rows are
+    returned as often as they come.
     """
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in ("lang", "source")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keys, F.col("text").cast("string").alias("text"))
     path = fresh_dir(docs.sparkSession, "text-statistics")
-    measured = with_text_statistics(rows, F.col("text")).drop("text")
+    measured = with_text_statistics(rows, F.col("text")).withColumn("text_key", F.xxhash64("text")).drop("text")
     # Written once: the sketches and the verdicts below both read it.
     measured.write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
@@ -111,18 +132,22 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
             "repeat_share": F.col("n_repeat_words") / F.greatest(n, F.lit(1)),
         }
     )
-    usable = measured.where(~F.col("base_failed"))
+    usable = measured.where(~F.col("base_failed")).dropDuplicates(["lang", "source", "text_key"])
     sketches = usable.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *[F.kll_sketch_agg_double(c).alias(c) for c in SHARES]
     )
     by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(c).alias(f"lang_{c}") for c in SHARES])
 
     def limit(c: str, floor: float) -> Column:
-        sketch = F.when(F.col("rows") >= LEAST_GROUP, F.col(c)).otherwise(F.col(f"lang_{c}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(floor), high + reach * (high - low)).alias(f"{c}_limit")
-
-    limits = sketches.join(by_language, "lang").select("lang", "source", *[limit(c, x) for c, x in SHARES.items()])
+        low, middle, high = quartiles(F.when(F.col("rows") >= LEAST_GROUP, F.col(c)).otherwise(F.col(f"lang_{c}")))
+        other_low, other_middle, other_high = quartiles(F.col(f"other_{c}"))
+        other_limit = F.greatest(F.lit(floor), other_high + reach * (other_high - other_low))
+        # What is usual above the median: in other sources, or as far as below it in this one.
+        room = F.greatest(other_limit - other_middle, (1 + 2 * reach) * (middle - low))
+        return F.greatest(F.lit(floor), F.least(high + reach * (high - low), middle + room)).alias(f"{c}_limit")
+
+    compared = with_other_sources(sketches).join(by_language, "lang")
+    limits = compared.select("lang", "source", *[limit(c, x) for c, x in SHARES.items()])
     usual = F.lit(True)
     for c in SHARES:
         usual &= F.col(c) <= F.coalesce(F.col(f"{c}_limit"), F.lit(1.0))

@@ -156,6 +156,12 @@ def test_texts_with_half_their_lines_repeated_are_dropped(spark):
     assert judged(spark, [(prose(f"t{i}"), "s") for i in range(120)] + [(teasers, "s")]) == [True] * 120 + [False]
 
 
+def test_bad_texts_are_dropped_from_a_source_that_has_many(spark):
+    clean = [(prose(f"c{i:03}"), f"s{i % 2}") for i in range(280)]
+    bad = [(prose(f"b{i:03}", 350 + i), "s0") for i in range(60)]
+    assert judged(spark, clean + bad) == [True] * 280 + [False] * 60
+
+
 def shingle_sets(width):
     out = {}
     for doc_id, text, *_ in corpus():
