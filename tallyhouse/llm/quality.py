@@ -16,8 +16,8 @@ from tallyhouse.session import fresh_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Groups with fewer usable texts are judged by their language's sketch.
-LEAST_GROUP = 100
+#: With so many usable texts, a source counts as much in its limits as its language's other sources.
+EVEN_ROWS = 10
 #: Shares that rise with bad quality, and the least value that can count as unusual.
 SHARES = {"symbol_share": 0.02, "dup_line_share": 0.3, "repeat_share": 0.3}
 
@@ -112,8 +112,8 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     A group is a language and source; a missing one is a value of its own. Its upper
     quartile is no guide once over a quarter of it is bad, so the limit lies no further
     above the median than in the language's other sources, or than the lower quartile
-    allows. That holds while under half of a group is bad. Small groups use their
-    language. Equal texts of a group count once in its limits; repeated rows are
+    allows. That holds while under half of a group is bad. The fewer texts a group has,
+    the more its limits follow the language's other sources. Equal texts of a group count once in its limits; repeated rows are
     returned as often as they come.
     """
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in ("lang", "source")]
@@ -136,17 +136,19 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     sketches = usable.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *[F.kll_sketch_agg_double(c).alias(c) for c in SHARES]
     )
-    by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(c).alias(f"lang_{c}") for c in SHARES])
 
     def limit(c: str, floor: float) -> Column:
-        low, middle, high = quartiles(F.when(F.col("rows") >= LEAST_GROUP, F.col(c)).otherwise(F.col(f"lang_{c}")))
+        low, middle, high = quartiles(F.col(c))
         other_low, other_middle, other_high = quartiles(F.col(f"other_{c}"))
         other_limit = F.greatest(F.lit(floor), other_high + reach * (other_high - other_low))
+        trust = F.col("rows") / (F.col("rows") + EVEN_ROWS)
+        level = trust * middle + (1 - trust) * F.coalesce(other_middle, middle)
         # What is usual above the median: in other sources, or as far as below it in this one.
-        room = F.greatest(other_limit - other_middle, (1 + 2 * reach) * (middle - low))
-        return F.greatest(F.lit(floor), F.least(high + reach * (high - low), middle + room)).alias(f"{c}_limit")
+        room = F.greatest(other_limit - other_middle, trust * (1 + 2 * reach) * (middle - low))
+        own = F.least(high + reach * (high - low), level + room)
+        return F.greatest(F.lit(floor), trust * own + (1 - trust) * (level + room)).alias(f"{c}_limit")
 
-    compared = with_other_sources(sketches).join(by_language, "lang")
+    compared = with_other_sources(sketches)
     limits = compared.select("lang", "source", *[limit(c, x) for c, x in SHARES.items()])
     usual = F.lit(True)
     for c in SHARES:

@@ -162,6 +162,13 @@ def test_bad_texts_are_dropped_from_a_source_that_has_many(spark):
     assert judged(spark, clean + bad) == [True] * 280 + [False] * 60
 
 
+def test_small_sources_of_another_style_are_kept(spark):
+    usual = [(prose(f"u{i:03}"), f"s{i % 2}") for i in range(400)]
+    technical = [(prose(f"t{i:03}", 40), "manuals") for i in range(99)]
+    bad = [(prose(f"b{i:03}", 400), "tiny") for i in range(3)]
+    assert judged(spark, usual + technical + bad) == [True] * 499 + [False] * 3
+
+
 def shingle_sets(width):
     out = {}
     for doc_id, text, *_ in corpus():
