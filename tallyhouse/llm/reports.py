@@ -1,16 +1,33 @@
 """Corpus reports over a folder of tables: each applies one operator to a whole table.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic) and ``pages`` (page_id, url, html) as Parquet. Vocabulary files come from
+toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
+``benchmark`` (item_id, text) as Parquet. Vocabulary files come from
 the folder named by the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import archives, bpe, fingerprints, near_duplicates, packing, quality, repeated_passages, token_counts, token_files, toxicity
+from tallyhouse.llm import (
+    archives,
+    bpe,
+    fingerprints,
+    near_duplicates,
+    ngram_join,
+    packing,
+    quality,
+    ranked_search,
+    repeated_passages,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from tallyhouse.llm.batches import tokenizer_file
 from tallyhouse.session import fresh_dir
 
@@ -102,3 +119,41 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every usable embedding, one row each.
+
+    ``deviation`` is NULL where the exact number, ``exact_deviation``, exceeds 64 bits.
+    """
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    rows = whitening.whiten(vectors, model)
+    error, explained = (whitening.identity_error(rows), model.explained) if model else (None, ())
+    component = F.col("place") + 1
+    shares = F.array(*[F.lit(x).cast("double") for x in explained]) if explained else F.array().cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "white")).select(
+        "vec_id",
+        component.alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("white").alias("whitened"),
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by links between texts whose three-word shingles are at least 90% alike."""
+    return ngram_join.ngram_join(table(spark, folder, "documents"), shingle_words=3, threshold_pct=90)
+
+
+def benchmark_matches_sql() -> str:
+    """DuckDB SQL that states what :func:`benchmark_matches` returns."""
+    return (Path(__file__).parent / "benchmark_matches.sql").read_text()
