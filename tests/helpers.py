@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 from decimal import Decimal
 
 import duckdb
 
-TABLES = ["customers", "products", "purchases", "purchase_batches", "landing_lines"]
-
 
 def duckdb_rows(sf_dir: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(sf_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(sf_dir, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
