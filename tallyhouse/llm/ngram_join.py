@@ -4,8 +4,9 @@ A document is the set of its word shingles, ordered by hash. Two sets that are
 similar enough share a token within a short prefix of each. Lengthening both prefixes
 by some tokens makes them share that many more, so that the most frequent tokens of a
 prefix need no look-up: the sets meet at a rarer one. Every set starts with a short
-prefix; one whose tokens would bring many candidates gets longer prefixes, of which more
-tokens must be shared. Most sets have no candidate at all after that.
+prefix. What its candidates would cost is estimated from how many sets hold its tokens: a
+set with any gets a longer prefix, of which more tokens must be shared, because looking up
+more tokens costs less than comparing full sets. Most sets have no candidate left then.
 
 Candidates are gathered into clusters, and their full sets are compared there. A
 cluster too large for one task is compared with its most central members first, and
@@ -14,24 +15,23 @@ what these leave unlinked is compared with the whole cluster, block by block.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_groups, map_text
-from tallyhouse.llm.text_hashes import WordHasher, shingles
+from tallyhouse.llm.text_hashes import TextHasher, shingle_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import fresh_dir
 
 #: Tokens that each longer prefix adds, and that must be shared besides the first: percent of the set.
-LEVELS = (2, 8, 20)
-#: A set gets a longer prefix while more sets than this share one of its tokens.
-CHEAP = 8
+LEVELS = (5, 10)
 #: Sets and shingles that one task compares at once.
-BLOCK_SETS = 400
+BLOCK_SETS = 1_000
 BLOCK_SHINGLES = 2_000_000
+#: Links that one task joins at once.
+LINKS = 1_000_000
 #: Central members with which all others of a large cluster are compared.
 HUBS = 32
 
@@ -47,20 +47,17 @@ def describe_sets(docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     def start():
         from xxhash import xxh3_64_intdigest
 
-        hasher = WordHasher()
+        hasher = TextHasher()
 
         def apply(batch):
-            sizes, keys, tokens = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(hasher(text.lower().split()), width)
-                n = len(found)
-                sizes.append(n)
-                keys.append(xxh3_64_intdigest(found.tobytes()))
-                tokens.append(found[: n - least_common(n, threshold_pct) + 1 + n * LEVELS[-1] // 100].view(np.int64))
+            found = shingle_sets(hasher(batch.column("text").to_pylist()), width)
+            sizes = [len(s) for s in found]
+            prefixes = [n - least_common(n, threshold_pct) + 1 + n * LEVELS[-1] // 100 for n in sizes]
+            tokens = [s[:n].view(np.int64) for s, n in zip(found, prefixes)]
             return {
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": sizes,
-                "set_key": np.array(keys, np.uint64).view(np.int64),
+                "set_key": np.array([xxh3_64_intdigest(s) for s in found], np.uint64).view(np.int64),
                 "tokens": tokens,
             }
 
@@ -85,13 +82,12 @@ def looked_up(sets: DataFrame, added_pct: int, threshold_pct: int) -> DataFrame:
     size = F.col("n_shingles")
     prefix = F.least(size, size - least_common(size, threshold_pct) + 1 + F.floor(size * added_pct / 100)).cast("int")
     left_out = F.floor(least_common(size, threshold_pct) * added_pct / 100)
-    rows = sets.select("set_key", "n_shingles", (prefix - left_out).alias("looked"), F.slice("tokens", F.lit(1), prefix).alias("tokens"))
-    rows = rows.select("set_key", "n_shingles", "looked", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
+    rows = sets.select("set_key", F.explode(F.slice("tokens", F.lit(1), prefix)).alias("token"))
     holders = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(holders, "token")
+    shared = rows.join(holders, "token").join(sets.select("set_key", "n_shingles"), "set_key")
     of_set = Window.partitionBy("set_key")
-    # Unshared tokens are the rarest, so they use up places first.
-    shared = shared.withColumn("places", F.col("looked") - F.col("held") + F.count("*").over(of_set))
+    # Tokens that no other set holds are the rarest, so they use up places first.
+    shared = shared.withColumn("places", F.count("*").over(of_set) - left_out)
     shared = shared.where("places > 0").withColumn("place", F.row_number().over(of_set.orderBy("holders", "token")))
     return shared.where("place <= places").select("set_key", "n_shingles", "token", "holders")
 
@@ -99,98 +95,168 @@ def looked_up(sets: DataFrame, added_pct: int, threshold_pct: int) -> DataFrame:
 def candidate_lists(sets: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     """Lists of sets that may be similar, as rows of set_key, n_shingles, token and holders.
 
-    Two similar sets are in one list at the lesser of their two levels: both take part
-    there, and a set that goes on leaves nothing behind that a settled set needs.
+    Similar sets find each other at every level, so a set without candidates at one level has none.
     """
-    spark, found = sets.sparkSession, []
+    spark = sets.sparkSession
     for level, added in enumerate(LEVELS):
+        if level:
+            met = rows.groupBy("token").agg(F.count("*").alias("left")).where("left > 1")
+            sets = sets.join(rows.join(met, "token").select("set_key").distinct(), "set_key", "left_semi")
         rows = looked_up(sets, added, threshold_pct)
         rows.write.parquet(f"{root}/level-{level}")
         rows = spark.read.schema(rows.schema).parquet(f"{root}/level-{level}")
-        cost = rows.groupBy("set_key").agg(F.max("holders").alias("cost"))
-        costly = cost.where(F.col("cost") > CHEAP).select("set_key")
-        if level == len(LEVELS) - 1 or costly.isEmpty():
-            found.append(rows)
-            break
-        settled = rows.join(costly, "set_key", "left_anti").select("token").distinct()
-        found.append(rows.join(settled, "token", "left_semi").select(rows.columns))
-        sets = sets.join(costly, "set_key", "left_semi")
-    return reduce(DataFrame.unionByName, found)
-
-
-def clusters_of(lists: DataFrame, threshold_pct: int) -> DataFrame:
+    return rows
+
+
+def joined_in_tasks(links: DataFrame) -> DataFrame:
+    """Links (a, b) of the same components, fewer and in stars: what one task reads is joined there."""
+
+    def stars(held: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        least, before = np.arange(len(nodes)), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            lower = np.minimum(least[a], least[b])
+            np.minimum.at(least, a, lower)
+            np.minimum.at(least, b, lower)
+            least = least[least]
+        linked = np.flatnonzero(least != np.arange(len(nodes)))
+        return pa.record_batch([pa.array(nodes[linked]), pa.array(nodes[least[linked]])], names=["a", "b"])
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            held.append(np.stack([batch.column(c).to_numpy() for c in ("a", "b")]))
+            if sum(h.shape[1] for h in held) >= LINKS:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    return links.mapInArrow(run, "a long, b long")
+
+
+def connected(links: DataFrame, path: str) -> DataFrame:
+    """Connected components of links (a, b), most of them joined before any shuffle."""
+    for name in ("given", "joined"):
+        links.write.parquet(f"{path}-{name}")
+        links = links.sparkSession.read.schema("a long, b long").parquet(f"{path}-{name}")
+        links = joined_in_tasks(links.coalesce(links.count() // LINKS + 1))
+    return connected_components(links)
+
+
+def clusters_of(lists: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     """Sets connected by candidate lists: cluster, set_key, n_shingles and weight.
 
     The weight is the mean number of sets that hold the set's tokens: a text from which many
     others were copied has the greatest. Sets of one list whose sizes alone rule out a
     similarity are not connected by it.
     """
+    weights = lists.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.avg("holders").alias("weight"))
     # Sizes of similar sets lie in one class or in adjacent ones.
     group = F.floor(F.log("n_shingles") / F.log(F.lit(101 / threshold_pct)))
-    rows = lists.select("set_key", "token", F.explode(F.array(group, group + 1)).alias("class"))
-    least = rows.groupBy("token", "class").agg(F.min("set_key").alias("b"), F.max("set_key").alias("other")).where("b < other")
-    links = rows.join(least, ["token", "class"]).select(F.col("set_key").alias("a"), "b").distinct()
-    found = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
-    weights = lists.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.avg("holders").alias("weight"))
+    rows = lists.select("set_key", "token").join(weights, "set_key").withColumn("class", F.explode(F.array(group, group + 1)))
+    # Many lists of a cluster have the same center, so links form stars, which soon settle.
+    center = F.max(F.struct("weight", "set_key"))["set_key"].alias("b")
+    centers = rows.groupBy("token", "class").agg(center, F.count("*").alias("members")).where("members > 1")
+    links = rows.join(centers, ["token", "class"]).select(F.col("set_key").alias("a"), "b").distinct()
+    found = connected(links, f"{root}/candidates").select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
     return found.join(weights, "set_key")
 
 
-def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int, root: str) -> DataFrame:
     """All shingles of the wanted sets, once each: set_key and shingles, 8 bytes each."""
 
     def start():
         from xxhash import xxh3_64_intdigest
 
-        hasher = WordHasher()
+        hasher = TextHasher()
 
         def apply(batch):
-            found = [shingles(hasher(t.lower().split()), width).tobytes() for t in batch.column("text").to_pylist()]
+            found = [s.tobytes() for s in shingle_sets(hasher(batch.column("text").to_pylist()), width)]
             keys = np.array([xxh3_64_intdigest(f) for f in found], np.uint64)
             return {"set_key": keys.view(np.int64), "shingles": found}
 
         return apply
 
     wanted = wanted.select("set_key").distinct()
-    ids = sets.join(wanted, "set_key").select(F.col("first_id").alias("doc_id")).distinct()
+    # Written first, so that Spark knows whether the ids are few enough to spare the texts a shuffle.
+    sets.join(wanted, "set_key").select(F.col("first_id").alias("doc_id")).distinct().write.parquet(f"{root}/wanted")
+    ids = docs.sparkSession.read.parquet(f"{root}/wanted")
     found = map_text(as_bytes(docs).join(ids, "doc_id", "left_semi"), start, "set_key long, shingles binary")
     return found.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
-def similar_links(groups: DataFrame, full: DataFrame, threshold_pct: int) -> DataFrame:
+def similar_links(groups: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """Links (a, b) that join all similar sets of each group (group, set_key, asked).
 
-    Only pairs with an ``asked`` set are compared. Links within what is joined already are left out.
+    ``sets`` gives each set's n_shingles and shingles, or what differs between the set and one
+    that is the same for the whole group: two sets differ in what their differences differ in.
+    Only pairs with an ``asked`` set are compared. All that is joined is linked to its least set.
     """
 
     def compare(rows: dict[str, np.ndarray]) -> list[np.ndarray] | None:
         order = np.argsort(~rows["asked"], kind="stable")
-        keys, held = rows["set_key"][order], rows["shingles"][order]
-        sizes = np.array([len(x) // 8 for x in held])
+        keys, held, sizes = (rows[c][order] for c in ("set_key", "shingles", "n_shingles"))
+        lengths = np.array([len(x) // 8 for x in held])
         _, token = np.unique(np.frombuffer(b"".join(held), np.uint64), return_inverse=True)
-        first = np.append(0, np.cumsum(sizes))
-        holders = np.repeat(np.arange(len(keys)), sizes)[np.argsort(token, kind="stable")]
+        first = np.append(0, np.cumsum(lengths))
+        holders = np.repeat(np.arange(len(keys)), lengths)[np.argsort(token, kind="stable")]
         start = np.append(0, np.cumsum(np.bincount(token)))
-        component, links = np.arange(len(keys)), []
+        component = np.arange(len(keys))
         for i in range(int(rows["asked"].sum())):
             if (component == component[i]).all():
                 break
             own = token[first[i] : first[i + 1]]
-            lengths = start[own + 1] - start[own]
-            at = np.arange(lengths.sum()) + np.repeat(start[own] - (np.cumsum(lengths) - lengths), lengths)
-            common = np.bincount(holders[at], minlength=len(keys))
-            similar = 100 * common >= threshold_pct * (sizes + sizes[i] - common)
-            joined, at = np.unique(component[similar], return_index=True)
-            new = np.flatnonzero(similar)[at[joined != component[i]]]
-            links += [(keys[i], keys[j]) for j in new]
-            component[np.isin(component, joined)] = component[i]
-        return list(np.array(links, np.int64).T) if links else None
+            runs = start[own + 1] - start[own]
+            at = np.arange(runs.sum()) + np.repeat(start[own] - (np.cumsum(runs) - runs), runs)
+            differ = lengths + lengths[i] - 2 * np.bincount(holders[at], minlength=len(keys))
+            both = sizes + sizes[i]
+            similar = 100 * (both - differ) >= threshold_pct * (both + differ)
+            component[np.isin(component, component[similar])] = component[i]
+        least = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(least, component, keys)
+        linked = keys != least[component]
+        return [keys[linked], least[component][linked]] if linked.any() else None
+
+    return map_groups(groups.join(sets, "set_key"), "group", compare, "a long, b long")
+
+
+def differences(large: DataFrame, full: DataFrame) -> DataFrame:
+    """Members of large clusters with what differs between each and the cluster's most central one.
 
-    return map_groups(groups.join(full, "set_key"), "group", compare, "a long, b long")
+    Copies of one text differ little, so whole clusters of them take little memory.
+    """
+    center = large.groupBy("cluster").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("set_key"))
+    center = center.join(full, "set_key").select("cluster", F.col("shingles").alias("center"))
+    schema = "cluster long, set_key long, n_shingles long, weight double, shingles binary"
+
+    def start():
+        def apply(batch):
+            pairs = zip(batch.column("shingles").to_pylist(), batch.column("center").to_pylist())
+            found = [np.setxor1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True).tobytes() for a, b in pairs]
+            return {c: batch.column(c) for c in ("cluster", "set_key", "n_shingles", "weight")} | {"shingles": found}
+
+        return apply
 
+    rows = large.join(full, "set_key").join(center, "cluster")
+    return map_text(rows.select("cluster", "set_key", "n_shingles", "weight", "shingles", "center"), start, schema, column="center")
 
-def parts(rows: Column, held: Column, share: float = 1.0) -> Column:
-    """Number of blocks into which so many sets with so many shingles are dealt."""
-    return F.ceil(F.greatest(rows / (BLOCK_SETS * share), held / (BLOCK_SHINGLES * share))).cast("long")
+
+def parts(share: float = 1.0) -> Column:
+    """Number of blocks into which a group of sets with ``held`` shingles is dealt."""
+    return F.ceil(F.greatest(F.count("*") / (BLOCK_SETS * share), F.sum("held") / (BLOCK_SHINGLES * share))).cast("long")
+
+
+def every(n: str) -> Column:
+    """One row for each block of ``n``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+
+def one(n: str) -> Column:
+    """The block of ``n`` that a set is dealt to."""
+    return F.pmod(F.xxhash64("set_key"), n)
 
 
 def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int, root: str) -> DataFrame:
@@ -201,49 +267,43 @@ def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    sizes = clusters.groupBy("cluster").agg(parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    sizes = clusters.withColumn("held", F.col("n_shingles")).groupBy("cluster").agg(parts().alias("parts"))
     clusters = written(clusters.join(sizes, "cluster"), "sized")
     small = clusters.where("parts = 1").select(F.col("cluster").alias("group"), "set_key", F.lit(True).alias("asked"))
-    large = clusters.where("parts > 1")
+    sized = full.withColumn("n_shingles", (F.octet_length("shingles") / 8).cast("long"))
+    links = written(similar_links(small, sized, threshold_pct), "links")
+    large = clusters.where("parts > 1").drop("parts")
     if large.isEmpty():
-        return written(similar_links(small, full, threshold_pct), "links")
-    part = F.pmod(F.xxhash64("set_key"), "parts")
-    ranked = large.withColumn("place", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "set_key")))
-    hubs = ranked.where(F.col("place") <= HUBS).select("cluster", "set_key", "parts")
-    everywhere = hubs.select("cluster", "set_key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    dealt = large.join(hubs, ["cluster", "set_key"], "left_anti").select("cluster", "set_key", part.alias("part"), F.lit(False).alias("asked"))
-    dealt = dealt.unionByName(everywhere.withColumn("asked", F.lit(True)))
-    dealt = dealt.select(F.xxhash64("cluster", "part").alias("group"), "set_key", "asked")
-    links = written(similar_links(small.unionByName(dealt), full, threshold_pct), "links")
-
-    # Sets outside the largest part of their cluster that is linked by now are asked against all of it.
-    joined = connected_components(links.join(large.select(F.col("set_key").alias("a")), "a", "left_semi"))
-    labelled = large.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
-    labelled = written(labelled.withColumn("component", F.coalesce("component", "set_key")), "labelled")
+        return links
+
+    # First, all members of a large cluster are compared with its most central ones.
+    large = written(differences(large, full), "differences")
+    sets = large.select("set_key", "n_shingles", "shingles")
+    members = large.select("cluster", "set_key", "weight", (F.octet_length("shingles") / 8).alias("held"))
+    sizes = members.groupBy("cluster").agg(parts(0.5).alias("parts"))
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "set_key"))
+    hubs = members.withColumn("place", place).where(F.col("place") <= HUBS).select("cluster", "set_key").join(sizes, "cluster")
+    dealt = members.join(hubs, ["cluster", "set_key"], "left_anti").join(sizes, "cluster")
+    dealt = dealt.select("cluster", "set_key", one("parts").alias("part"), F.lit(False).alias("asked"))
+    dealt = dealt.unionByName(hubs.select("cluster", "set_key", every("parts").alias("part"), F.lit(True).alias("asked")))
+    groups = dealt.select(F.xxhash64("cluster", "part").alias("group"), "set_key", "asked")
+    central = written(similar_links(groups, sets, threshold_pct), "central-links")
+    links = links.unionByName(central)
+
+    # Then all that is not linked to the greatest part so far is compared with the whole cluster.
+    joined = connected(central, f"{root}/central").withColumnRenamed("node", "set_key")
+    labelled = written(members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")), "labelled")
     most = labelled.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
     most = most.agg(F.max(F.struct("n", "component"))["component"].alias("most"))
-    rest = labelled.join(most, "cluster").where("component <> most").select("cluster", "set_key", "n_shingles")
-    asked = rest.groupBy("cluster").agg(parts(F.count("*"), F.sum("n_shingles"), 0.5).alias("asked_parts"))
-    rest = written(rest.join(asked, "cluster"), "rest")
+    rest = written(labelled.join(most, "cluster").where("component <> most").select("cluster", "set_key", "held"), "rest")
     if rest.isEmpty():
         return links
-    total = large.groupBy("cluster").agg(parts(F.count("*"), F.sum("n_shingles"), 0.5).alias("all_parts"))
-    total = total.join(asked, "cluster")
-
-    def blocks(df: DataFrame, i: Column, j: Column, is_asked: bool) -> DataFrame:
-        rows = df.select("cluster", "set_key", "asked_parts", "all_parts").withColumn("i", i).withColumn("j", j)
-        return rows.select(F.xxhash64("cluster", "i", "j").alias("group"), "set_key", F.lit(is_asked).alias("asked"))
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    def one(n: str) -> Column:
-        return F.pmod(F.xxhash64("set_key"), n)
-
-    groups = blocks(rest.drop("asked_parts").join(total, "cluster"), one("asked_parts"), every("all_parts"), True)
-    groups = groups.unionByName(blocks(large.join(total, "cluster"), every("asked_parts"), one("all_parts"), False))
-    groups = groups.groupBy("group", "set_key").agg(F.max("asked").alias("asked"))
-    return links.unionByName(written(similar_links(groups, full, threshold_pct), "rest-links"))
+    total = rest.groupBy("cluster").agg(parts(0.5).alias("asked_parts")).join(sizes, "cluster")
+    asked = rest.join(total, "cluster").select("cluster", "set_key", one("asked_parts").alias("i"), every("parts").alias("j"))
+    others = members.join(total, "cluster").select("cluster", "set_key", every("asked_parts").alias("i"), one("parts").alias("j"))
+    groups = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
+    groups = groups.groupBy(F.xxhash64("cluster", "i", "j").alias("group"), "set_key").agg(F.max("asked").alias("asked"))
+    return links.unionByName(written(similar_links(groups, sets, threshold_pct), "rest-links"))
 
 
 def ngram_join(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80) -> DataFrame:
@@ -267,9 +327,9 @@ def ngram_join(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80)
     sets = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     sets = written(sets, "sets")
-    clusters = written(clusters_of(candidate_lists(sets, threshold_pct, root), threshold_pct), "clusters")
-    full = written(full_sets(docs, sets, clusters, shingle_words), "full-sets")
-    found = connected_components(similar_in_clusters(clusters, full, threshold_pct, root))
+    clusters = written(clusters_of(candidate_lists(sets, threshold_pct, root), threshold_pct, root), "clusters")
+    full = written(full_sets(docs, sets, clusters, shingle_words, root), "full-sets")
+    found = connected(similar_in_clusters(clusters, full, threshold_pct, root), f"{root}/found")
     named = sets.select("set_key", "first_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -44,3 +44,71 @@ def ordered_shingles(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(min(width, len(words))):
         out = mixed(out + words[i : i + n])
     return out
+
+
+#: Bytes hashed at once, and the longest word that is hashed together with others.
+PIECE, LONG_WORD = 1 << 19, 1 << 17
+_BLANK = bytes(range(9, 14))
+_LOWER_BLANK = bytes.maketrans(_BLANK + bytes(range(65, 91)), b" " * len(_BLANK) + bytes(range(97, 123)))
+
+
+class TextHasher:
+    """64-bit hashes of all words of many texts at once.
+
+    A word's hash is a polynomial of its bytes, so the words of a whole piece of text cost a few
+    operations on arrays. A-Z count as a-z; words end at ASCII white space.
+    """
+
+    def __init__(self):
+        base = int(MULTIPLIER)
+        self.power = np.cumprod(np.append(np.uint64(1), np.full(PIECE, base, np.uint64)), dtype=np.uint64)
+        self.inverse = np.cumprod(np.append(np.uint64(1), np.full(PIECE, pow(base, -1, 2**64), np.uint64)), dtype=np.uint64)
+        self.letter = mixed(np.arange(1, 257, dtype=np.uint64))
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        joined = b" ".join(texts).translate(_LOWER_BLANK)
+        starts, hashes, at = [], [], 0
+        while at < len(joined):
+            until = len(joined) if at + PIECE >= len(joined) else joined.rfind(b" ", at, at + PIECE)
+            if until < 0:
+                until = joined.find(b" ", at + PIECE)
+                until = len(joined) if until < 0 else until
+                start, found = np.array([at]), self.long_words(joined, [at], [until])
+            else:
+                start, found = self.piece(joined, at, until)
+            starts.append(start)
+            hashes.append(found)
+            at = until + 1
+        if not starts:
+            return [np.empty(0, np.uint64) for _ in texts]
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        return np.split(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends[:-1]))
+
+    def piece(self, joined: bytes, at: int, until: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the words between two places."""
+        letters = np.frombuffer(joined, np.uint8, until - at, at)
+        inside = np.concatenate([[False], letters != 32, [False]])
+        first = np.flatnonzero(inside[1:] & ~inside[:-1])
+        last = np.flatnonzero(inside[:-1] & ~inside[1:])
+        if not len(first):
+            return first, np.empty(0, np.uint64)
+        sums = np.append(np.uint64(0), np.cumsum(self.letter[letters] * self.power[: len(letters)], dtype=np.uint64))
+        hashes = mixed((sums[last] - sums[first]) * self.inverse[first])
+        long = np.flatnonzero(last - first > LONG_WORD)
+        if len(long):
+            hashes[long] = self.long_words(joined, (first[long] + at).tolist(), (last[long] + at).tolist())
+        return first + at, hashes
+
+    @staticmethod
+    def long_words(joined: bytes, starts: list[int], ends: list[int]) -> np.ndarray:
+        from xxhash import xxh3_64_intdigest
+
+        return np.array([xxh3_64_intdigest(memoryview(joined)[a:b]) for a, b in zip(starts, ends)], np.uint64)
+
+
+def shingle_sets(words: list[np.ndarray], width: int) -> list[np.ndarray]:
+    """For each text's word hashes, its distinct hashes of ``width`` words, ascending."""
+    out = []
+    for ordered in (np.sort(ordered_shingles(w, width)) for w in words):
+        out.append(ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered)
+    return out
