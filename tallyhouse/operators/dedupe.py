@@ -19,7 +19,7 @@ from tallyhouse.functions.columns import epoch_micros, nulls_last_key
 COPIES = "_copies"
 
 
-def _ordering_struct(df: DataFrame, key: str, ts_col: str | None) -> F.Column:
+def ordering_struct(df: DataFrame, key: str, ts_col: str | None) -> F.Column:
     others = [c for c in df.columns if c not in (key, ts_col)]
     fields = []
     if ts_col is not None:
@@ -43,7 +43,7 @@ def survivors(
     which the cleaning funnel uses to count duplicates without a second pass.
     """
     columns = df.columns
-    aggs = [F.min(_ordering_struct(df, key, ts_col)).alias("_best")]
+    aggs = [F.min(ordering_struct(df, key, ts_col)).alias("_best")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias(COPIES))
     # Grouping by (hash of the key, key) forms the same groups, but the sort

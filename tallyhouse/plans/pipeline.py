@@ -5,6 +5,7 @@ Storage under a root::
     raw/transactions, raw/customers, raw/products        landed input (CSV or Parquet)
     processed/transactions                               cleaned table
     processed/quarantine/transactions                    rejected raw rows with a reason
+    processed/malformed/{transactions, customers, products}   CSV records that do not fit the schema
     processed/enriched                                   enriched table
     processed/aggregates/{daily_sales, category_perf, customer_ltv, product_perf}
     marts/{fct_sales, dim_customers, dim_products, dim_date}
@@ -28,10 +29,11 @@ from tallyhouse.operators.enrichment import enrich
 from tallyhouse.plans import marts, metrics
 from tallyhouse.schemas import CLEANED, CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.session import materialize
-from tallyhouse.sources.csv_files import read_csv_table, write_csv_table
+from tallyhouse.sources.csv_files import multiset_difference, read_csv_rejects, read_csv_table, write_csv_table
 
 CLEANED_PATH = "processed/transactions"
 QUARANTINE_PATH = "processed/quarantine/transactions"
+MALFORMED_PATH = "processed/malformed"
 ENRICHED_PATH = "processed/enriched"
 AGGREGATES_PATH = "processed/aggregates"
 MARTS_PATH = "marts"
@@ -53,6 +55,8 @@ class RawZone:
     customers: str
     products: str
     fmt: str = "csv"
+    #: Whether quoted CSV fields may hold line breaks; a whole file is then read by one task.
+    multi_line: bool = False
 
     @classmethod
     def under(cls, root: str, fmt: str = "csv") -> "RawZone":
@@ -72,15 +76,24 @@ class RawZone:
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (
-            read_path(spark, self.transactions, TRANSACTIONS, self.fmt),
-            read_path(spark, self.customers, CUSTOMERS, self.fmt),
-            read_path(spark, self.products, PRODUCTS, self.fmt),
+            read_path(spark, self.transactions, TRANSACTIONS, self.fmt, self.multi_line),
+            read_path(spark, self.customers, CUSTOMERS, self.fmt, self.multi_line),
+            read_path(spark, self.products, PRODUCTS, self.fmt, self.multi_line),
         )
 
+    def write_malformed(self, spark: SparkSession, out_root: str, *names: str) -> None:
+        """Write the records of CSV inputs that do not fit their schema to ``processed/malformed``."""
+        if self.fmt != "csv":
+            return
+        for name in names:
+            schema = {"transactions": TRANSACTIONS, "customers": CUSTOMERS, "products": PRODUCTS}[name]
+            rejects = read_csv_rejects(spark, getattr(self, name), schema, self.multi_line)
+            write_path(rejects, _join(out_root, f"{MALFORMED_PATH}/{name}"))
 
-def read_path(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+
+def read_path(spark: SparkSession, path: str, schema, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, multi_line)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
@@ -117,7 +130,8 @@ def clean_job(
     status distribution of the written rows. With ``quarantine`` the
     rejected raw rows are written to ``processed/quarantine/transactions``.
     """
-    tx = read_path(spark, raw.transactions, TRANSACTIONS, raw.fmt)
+    tx = read_path(spark, raw.transactions, TRANSACTIONS, raw.fmt, raw.multi_line)
+    raw.write_malformed(spark, out_root, "transactions")
     path = _join(out_root, CLEANED_PATH)
     write_path(clean(tx, profile=profile), path)
     schema = CLEANED if profile == "strict" else TRANSACTIONS
@@ -146,6 +160,7 @@ def enrich_job(
     """Enrich the cleaned table with both raw dimensions and write ``processed/enriched``."""
     cleaned = spark.read.schema(CLEANED).parquet(cleaned_path)
     _, customers, products = raw.read(spark)
+    raw.write_malformed(spark, out_root, "customers", "products")
     path = _join(out_root, ENRICHED_PATH)
     write_path(enrich(cleaned, customers, products), path)
     written = spark.read.parquet(path)
@@ -189,6 +204,29 @@ def aggregate_job(spark: SparkSession, enriched: DataFrame, out_root: str) -> Da
     return manifest
 
 
+def export_csv(spark: SparkSession, run_root: str, csv_root: str) -> DataFrame:
+    """Write the six tables of a run as headered CSV folders under ``csv_root``, and verify them.
+
+    Each folder is read back with the table's types and compared with the table as a
+    multiset; a difference raises. Returns table_name, row_count, column_count and
+    total_revenue of what was read back.
+    """
+    manifest = None
+    for name, rel in STAGE_TABLES.items():
+        table, path = spark.read.parquet(_join(run_root, rel)), _join(csv_root, name)
+        write_csv_table(table, path)
+        back = read_csv_table(spark, path, table.schema, multi_line=True)
+        diff = multiset_difference(table, back).first()
+        if diff["missing"] or diff["extra"]:
+            raise ValueError(f"{name}: read-back differs ({diff['missing']} missing, {diff['extra']} extra rows)")
+        revenue = F.sum(SUMMARY_REVENUE.get(name, "total_amount")).cast("decimal(22,2)")
+        row = back.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("total_revenue")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(back.columns)).alias("column_count"), "total_revenue"
+        )
+        manifest = row if manifest is None else manifest.unionByName(row)
+    return manifest
+
+
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
@@ -295,8 +333,6 @@ def land_raw_tables(spark: SparkSession, source: RawZone, raw_root: str) -> Data
     Each folder is read back with the declared schema and compared with the
     input as a multiset; a difference raises. Returns (table_name, row_count).
     """
-    from tallyhouse.sources.csv_files import multiset_difference
-
     target = RawZone.under(raw_root, fmt="csv")
     tx, customers, products = source.read(spark)
     pairs = {

@@ -14,10 +14,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans import history, pipeline
+from tallyhouse.plans import history, pipeline, refresh
+from tallyhouse.plans.incremental import SalesTable
 from tallyhouse.plans.pipeline import RawZone
 from tallyhouse.session import fresh_dir
-from tallyhouse.sources.landing import landing_file_counts, parse_landed_lines
 from tallyhouse.sources.tables import ShopTables
 
 
@@ -109,9 +109,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from the raw history, merge every daily load in order, return the cleaned rows."""
-    from tallyhouse.plans.incremental import SalesTable
     from tallyhouse.plans.incremental import incremental_daily_load as merge_loads
-    from tallyhouse.sources.tables import ShopTables
 
     t = ShopTables(spark, source_dir)
     table = SalesTable(fresh_dir(spark, "incremental"))
@@ -127,11 +125,9 @@ def _file_glob(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet*"
 
 
-def _stream_paths(spark: SparkSession, label: str):
-    from tallyhouse.plans.incremental import SalesTable
-
+def _stream_paths(spark: SparkSession, label: str, with_customers: bool = False):
     root = fresh_dir(spark, label)
-    return root, SalesTable(f"{root}/table", with_customers=True), f"{root}/_checkpoint"
+    return root, SalesTable(f"{root}/table", with_customers=with_customers), f"{root}/_checkpoint"
 
 
 def stream_clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +154,7 @@ def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the increment loads into per-customer totals."""
     from tallyhouse.streaming import jobs as streaming
 
-    _, table, checkpoint = _stream_paths(spark, "stream-customers")
+    _, table, checkpoint = _stream_paths(spark, "stream-customers", with_customers=True)
     return streaming.stream_customer_totals(
         spark, _file_glob(source_dir, "purchase_batches"), table, checkpoint
     )
@@ -187,10 +183,31 @@ def sale_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add landed CSV lines to the sales history and write the cleaned table, the malformed
     lines and the counts per file; returns the cleaned rows."""
-    tables, out = ShopTables(spark, source_dir), fresh_dir(spark, "ingest")
-    parsed = parse_landed_lines(tables.landing_lines)
-    rejects = parsed.where("raw_line IS NOT NULL").select("file_name", "line_no", "raw_line")
-    pipeline.write_path(rejects, f"{out}/quarantine")
-    pipeline.write_path(landing_file_counts(parsed), f"{out}/file_counts")
-    pipeline.write_path(history.with_landed_sales(tables.purchases, tables.landing_lines), f"{out}/cleaned")
-    return spark.read.parquet(f"{out}/cleaned")
+    tables = ShopTables(spark, source_dir)
+    return history.ingest_lines(spark, tables.purchases, tables.landing_lines, fresh_dir(spark, "ingest"))
+
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which days' sales each daily load changed, with the figures before and after."""
+    tables = ShopTables(spark, source_dir)
+    return history.sales_restatements(tables.purchases, tables.purchase_batches)
+
+
+def export_results_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all stages and write their six tables as CSV folders, verified by reading them back."""
+    out = fresh_dir(spark, "export")
+    pipeline.run_all_stages(spark, _zone(source_dir), out)
+    return pipeline.export_csv(spark, out, f"{out}/csv")
+
+
+def daily_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every daily load and keep daily sales with profit current; returns the daily table."""
+    t, table = ShopTables(spark, source_dir), SalesTable(fresh_dir(spark, "daily-refresh"))
+    return refresh.daily_sales_refresh(spark, table, t.purchases, t.purchase_batches, t.customers, t.products)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly run on new storage: merge loads, check quality and publish eight tables."""
+    t, root = ShopTables(spark, source_dir), fresh_dir(spark, "nightly")
+    database = "nightly_" + root.rsplit("-", 1)[-1]
+    return refresh.refresh_warehouse(spark, root, database, t.purchases, t.purchase_batches, t.customers, t.products)

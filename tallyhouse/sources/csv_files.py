@@ -28,6 +28,8 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    # Files with line breaks inside fields are read whole, so they must stay small.
+    "maxRecordsPerFile": "1000000",
 }
 
 # Spark maps a read value equal to nullValue to NULL, so a quoted empty field

@@ -15,7 +15,7 @@ runs in parallel over any number of files without Python workers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,16 @@ DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or folder of CSV files, as :func:`parse_landed_lines` takes them.
+
+    Spark splits files between tasks, so lines have no number.
+    """
+    lines = spark.read.text(path)
+    name = F.col("_metadata.file_path").alias("file_name")
+    return lines.select(name, F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
 def clean_line(c: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r\z", "")
