@@ -102,7 +102,7 @@ def with_other_sources(sketches: DataFrame) -> DataFrame:
     return sketches.withColumns({f"other_{c}": others(c) for c in SHARES})
 
 
-def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
+def judge(docs: DataFrame, reach: float = 3.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """Statistics and verdict per row of ``docs`` (doc_id, text, lang, source).
 
     ``base_failed`` marks texts under 50 words or with over half their words in
@@ -113,11 +113,13 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     quartile is no guide once over a quarter of it is bad, so the limit lies no further
     above the median than in the language's other sources, or than the lower quartile
     allows. That holds while under half of a group is bad. The fewer texts a group has,
-    the more its limits follow the language's other sources. Equal texts of a group count once in its limits; repeated rows are
-    returned as often as they come.
+    the more its limits follow the language's other sources. Equal texts of a group count
+    once in its limits; repeated rows are returned as often as they come. The columns to
+    ``carry`` come back in a struct, ``carried``, so that a verdict stays with its row.
     """
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in ("lang", "source")]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keys, F.col("text").cast("string").alias("text"))
+    carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keys, F.col("text").cast("string").alias("text"), *carried)
     path = fresh_dir(docs.sparkSession, "text-statistics")
     measured = with_text_statistics(rows, F.col("text")).withColumn("text_key", F.xxhash64("text")).drop("text")
     # Written once: the sketches and the verdicts below both read it.
@@ -132,7 +134,7 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
             "repeat_share": F.col("n_repeat_words") / F.greatest(n, F.lit(1)),
         }
     )
-    usable = measured.where(~F.col("base_failed")).dropDuplicates(["lang", "source", "text_key"])
+    usable = measured.drop("carried").where(~F.col("base_failed")).dropDuplicates(["lang", "source", "text_key"])
     sketches = usable.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *[F.kll_sketch_agg_double(c).alias(c) for c in SHARES]
     )
@@ -156,4 +158,5 @@ def judge(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     return measured.join(limits, ["lang", "source"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & usual).alias("kept"), *SHARES, *[f"{c}_limit" for c in SHARES],
+        *(["carried"] if carry else []),
     )

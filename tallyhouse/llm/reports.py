@@ -33,6 +33,8 @@ from tallyhouse.session import fresh_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+#: Seconds from 1970 to the end of the year 9999, less a day for time zones.
+LATEST = 253_402_214_400
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,10 +80,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives and return the capture history read from them.
 
-    The table has no capture times: pages count as captured one second apart, by id.
+    The table has no capture times: pages count as captured one second apart, by id, and ids
+    beyond the year 9999 start again.
     """
     path = fresh_dir(spark, "archives")
-    at = F.date_format(F.timestamp_seconds(F.coalesce(F.col("page_id"), F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    at = F.date_format(F.timestamp_seconds(F.pmod(F.coalesce(F.col("page_id"), F.lit(0)), F.lit(LATEST))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     archives.write_archives(table(spark, folder, "pages").withColumn("captured_at", at), path)
     return archives.capture_history(spark, path)
 

@@ -24,3 +24,16 @@ def test_a_repeated_row_keeps_its_text_once(spark, odd_dir):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, odd_dir)
     left = corpus_pipeline.drop_repeated_passages(spark, left, odd_dir)
     assert sorted((r.text, r.doc_id) for r in left.collect()) == [(first, 1), (second, 5), (third, None)]
+
+
+def test_rows_with_one_id_are_judged_each_on_its_own(spark, odd_dir):
+    # Made-up texts: two ids, one missing, shared by a good text and one that is too short.
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, t, "en", "s", len(t), 77) for i in (1, None) for t in (good, "short")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row_number int"
+    docs = spark.createDataFrame(rows, schema)
+    left = corpus_pipeline.drop_bad_quality(spark, docs, odd_dir)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.collect() if r.text == good)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, odd_dir)
+    assert {(r.text, r.row_number) for r in left.collect()} == {(good, 77), ("short", 77)}
