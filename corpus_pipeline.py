@@ -16,15 +16,9 @@ from tallyhouse.session import fresh_dir
 VOCABULARY = "word_bpe_49k.json"
 
 
-def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id has a ``kept`` verdict; a missing id matches a missing id."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-
-
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of their language and source."""
-    return chosen(docs, quality.judge(docs))
+    """Documents that pass the quality rules of their language and source, each row judged on its own."""
+    return quality.judge(docs, carry=tuple(docs.columns)).where("kept").select("carried.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, because several may have one doc_id or none.
     """
     path = fresh_dir(spark, "numbered-documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    row = "row_number"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = numbered.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id")
-    first = first.agg(F.min_by("row_number", order).alias("row_number"))
-    return numbered.join(first, "row_number", "left_semi").select(*docs.columns)
+    groups = near_duplicates.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = numbered.select(row, "doc_id").join(groups, row).groupBy("component_id")
+    first = first.agg(F.min_by(row, order).alias(row))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
