@@ -4,10 +4,10 @@ A document is the set of its word shingles. A tree of nodes splits the documents
 every node picks a minwise token at random, and documents with the same token
 go to the same child, so similar sets tend to stay together. Nodes that are small
 enough are compared exhaustively, the others branch on. Independent trees are
-repeated until hardly any pair can have been separated in all of them. A large
-node is mostly copies of one text, which may be all that links them: its hub, the
-member most like the node as a whole, is compared with every member before they
-part. Links count only when confirmed on the full sets.
+repeated until hardly any pair can have been separated in all of them. A node that
+is still large at the greatest depth is mostly copies of one text, and of its copies.
+Branching on would part them, so the members of such nodes are joined exactly. Links
+count only when confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_groups, map_text
+from tallyhouse.llm.ngram_join import ngram_join
 from tallyhouse.llm.text_hashes import MULTIPLIER, WordHasher, mixed, shingles
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import fresh_dir
@@ -28,8 +29,9 @@ from tallyhouse.session import fresh_dir
 #: Minwise tokens for each set.
 TOKENS = 64
 TREES = 10
-#: Depths at which nodes are measured; documents of small nodes stop there.
-DEPTHS = (1, 3, 6, 12, 24)
+#: Depths at which nodes are measured; documents of small nodes stop there. Of pairs that are 80%
+#: alike, all but 4 in 100,000 share a node of the greatest depth in some tree.
+DEPTHS = (1, 2)
 #: Documents and shingles that one node may hold when it is compared exhaustively.
 NODE_ROWS = 400
 NODE_SHINGLES = 2_000_000
@@ -60,7 +62,7 @@ def paths(tokens: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, a key of its set of shingles, and minwise tokens."""
+    """Per row of ``docs``: doc_id, n_shingles, keys of its text and of its set of shingles, and minwise tokens."""
 
     def start():
         from xxhash import xxh3_64_intdigest
@@ -76,6 +78,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 tokens.append(minwise(found).tobytes())
             return {
                 "doc_id": batch.column("doc_id"),
+                "text_key": batch.column("text_key"),
                 "n_shingles": sizes,
                 "set_key": np.array(keys, np.uint64).view(np.int64),
                 "tokens": tokens,
@@ -83,24 +86,25 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
         return apply
 
-    return map_text(as_bytes(docs), start, "doc_id long, n_shingles long, set_key long, tokens binary")
+    return map_text(as_bytes(docs), start, "doc_id long, text_key long, n_shingles long, set_key long, tokens binary")
 
 
 def as_bytes(docs: DataFrame) -> DataFrame:
-    """doc_id and the text's UTF-8 bytes, empty for a missing one."""
+    """doc_id, the text's UTF-8 bytes, empty for a missing one, and their hash, text_key."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
+def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """A text of each of ``sets``: set_key and text. Repeated rows come back as often as they are."""
+    source = sets.select("set_key", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
+    return as_bytes(docs).join(source, ["doc_id", "text_key"]).select("set_key", "text")
 
 
 def small_nodes(sets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Nodes to compare, as rows of node and set_key, each within the bounds of one task.
 
-    Also returns the members of all larger nodes, at every depth, as rows of node,
-    set_key and members, the node's size.
-
-    Documents that agree on as many tokens as the greatest depth are nearly equal. A
-    node still too large there is dealt into parts by hash; its least member joins
-    every part, and other trees deal anew.
+    Also returns the set_key of every member of a node that exceeds them at the greatest depth.
     """
     spark = sets.sparkSession
 
@@ -120,27 +124,17 @@ def small_nodes(sets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     rows = map_text(
         sets.select("set_key", "n_shingles", "tokens"), start, "set_key long, n_shingles long, path array<long>", column="tokens"
     )
-    found, large = [], []
+    found = []
     for level, depth in enumerate(DEPTHS):
         rows.write.parquet(f"{root}/depth-{depth}")
         rows = spark.read.schema(rows.schema).parquet(f"{root}/depth-{depth}")
-        if level and rows.isEmpty():
-            break
         node = F.col("path")[level]
-        sizes = rows.groupBy(node.alias("node")).agg(
-            F.count("*").alias("members"), F.sum("n_shingles").alias("held"), F.min("set_key").alias("least")
-        )
+        sizes = rows.groupBy(node.alias("node")).agg(F.count("*").alias("members"), F.sum("n_shingles").alias("held"))
         placed = rows.withColumn("node", node).join(sizes.where("members > 1"), "node")
         small = (F.col("members") <= NODE_ROWS) & (F.col("held") <= NODE_SHINGLES)
         found.append(placed.where(small).select("node", "set_key"))
-        if depth == DEPTHS[-1]:
-            parts = F.ceil(F.greatest(F.col("members") / NODE_ROWS, F.col("held") / NODE_SHINGLES))
-            part = F.pmod(F.xxhash64("node", "set_key"), parts)
-            dealt = placed.where(~small).select(F.xxhash64("node", part).alias("node"), "set_key", "least")
-            found += [dealt.select("node", "set_key"), dealt.select("node", F.col("least").alias("set_key")).distinct()]
-        large.append(placed.where(~small).select("node", "set_key", "members"))
         rows = placed.where(~small).select("set_key", "n_shingles", "path")
-    return reduce(DataFrame.unionByName, found), reduce(DataFrame.unionByName, large)
+    return reduce(DataFrame.unionByName, found), rows.select("set_key").distinct()
 
 
 def least_agreement(threshold: float) -> float:
@@ -148,73 +142,6 @@ def least_agreement(threshold: float) -> float:
     return threshold - 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
 
 
-def token_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
-
-
-def hub_groups(large: DataFrame, sets: DataFrame, threshold: float, root: str) -> DataFrame:
-    """Groups of a large node's hub and members that may be similar to it, as rows of group and set_key.
-
-    The most common token at each place, taken from a sample of the node, describes the
-    text that its members were copied from; the hub is the member that agrees with it
-    most. Members are dealt into groups that one task can hold, each with the hub.
-    """
-    spark = large.sparkSession
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    held = written(large.join(sets.select("set_key", "n_shingles", "tokens"), "set_key"), "large-nodes")
-
-    def center(rows: dict[str, np.ndarray]) -> list[np.ndarray]:
-        common = []
-        for column in np.frombuffer(b"".join(rows["tokens"]), np.uint32).reshape(-1, TOKENS).T:
-            values, counts = np.unique(column, return_counts=True)
-            common.append(values[counts.argmax()])
-        return [rows["node"][:1], np.array([np.array(common, np.uint32).tobytes()], object)]
-
-    sample = held.where(F.pmod(F.xxhash64("set_key"), "members") < NODE_ROWS).select("node", "tokens")
-    centers = written(map_groups(sample, "node", center, "node long, center binary"), "centers")
-
-    def agreement():
-        def apply(batch):
-            equal = token_rows(batch.column("tokens")) == token_rows(batch.column("center"))
-            return {c: batch.column(c) for c in ("node", "set_key")} | {"equal": equal.sum(1)}
-
-        return apply
-
-    scored = map_text(
-        held.join(centers, "node").select("node", "set_key", "tokens", "center"), agreement,
-        "node long, set_key long, equal long", column="tokens",
-    )
-    hubs = scored.groupBy("node").agg(F.max(F.struct("equal", "set_key"))["set_key"].alias("hub"))
-    described = sets.select(F.col("set_key").alias("hub"), F.col("n_shingles").alias("hub_shingles"), F.col("tokens").alias("hub_tokens"))
-    hubs = written(hubs.join(described, "hub"), "hubs")
-
-    def near():
-        def apply(batch):
-            sizes, hub_sizes = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_shingles"))
-            likely = (token_rows(batch.column("tokens")) == token_rows(batch.column("hub_tokens"))).mean(1) >= least_agreement(threshold)
-            likely &= np.minimum(sizes, hub_sizes) >= threshold * np.maximum(sizes, hub_sizes)
-            likely = pa.array(np.flatnonzero(likely))
-            return {c: batch.column(c).take(likely) for c in ("hub", "set_key", "n_shingles")}
-
-        return apply
-
-    members = held.join(hubs, "node").where("set_key <> hub")
-    members = map_text(
-        members.select("hub", "set_key", "n_shingles", "tokens", "hub_shingles", "hub_tokens"), near,
-        "hub long, set_key long, n_shingles long", column="tokens",
-    )
-    members = written(members.distinct(), "hub-members")
-    sizes = members.groupBy("hub").agg(
-        F.ceil(F.greatest(F.count("*") / NODE_ROWS, F.sum("n_shingles") / NODE_SHINGLES)).alias("parts")
-    )
-    dealt = members.join(sizes, "hub").select(F.xxhash64("hub", F.pmod(F.xxhash64("set_key"), "parts")).alias("group"), "hub", "set_key")
-    return dealt.select("group", "set_key").unionByName(dealt.select("group", F.col("hub").alias("set_key")).distinct())
-
-
 def likely_groups(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Groups of sets within a node that may be similar, as rows of group and set_key.
 
@@ -264,8 +191,7 @@ def forest(n: int, near: Callable[[int], np.ndarray]) -> tuple[list[tuple[int, i
 
 def confirmed_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     """Links (a, b) between sets that join all similar ones of each group, checked on the full sets."""
-    wanted = groups.select("set_key").distinct()
-    source = sets.join(wanted, "set_key").select("set_key", F.col("first_id").alias("doc_id"))
+    wanted = sets.join(groups.select("set_key").distinct(), "set_key")
 
     def start():
         hasher = WordHasher()
@@ -276,8 +202,7 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, width:
 
         return apply
 
-    texts = as_bytes(docs).join(source, "doc_id")
-    full = map_text(texts.select("set_key", "text"), start, "set_key long, shingles binary")
+    full = map_text(texts_of(wanted, docs), start, "set_key long, shingles binary")
 
     def confirm(rows: dict[str, np.ndarray]) -> list[np.ndarray] | None:
         keys, chosen = np.unique(rows["set_key"], return_index=True)
@@ -306,6 +231,13 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, width:
     return map_groups(groups.join(full, "set_key"), "group", confirm, "a long, b long").distinct()
 
 
+def exact_links(members: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+    """Links (a, b) that join all similar ones of the ``members`` (set_key) of large nodes."""
+    texts = texts_of(sets.join(members, "set_key"), docs).withColumnRenamed("set_key", "doc_id")
+    joined = ngram_join(texts.withColumn("text", F.col("text").cast("string")), width, threshold_pct)
+    return joined.where("doc_id <> component_id").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by chains of similar texts.
 
@@ -324,21 +256,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int
     rows = spark.read.schema(described.schema).parquet(f"{root}/rows")
     filled = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")
     )
     sets.write.parquet(f"{root}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{root}/sets")
     nodes, large = small_nodes(sets, root)
     groups = likely_groups(nodes, sets, threshold_pct / 100)
-    if not large.isEmpty():
-        groups = groups.unionByName(hub_groups(large, sets, threshold_pct / 100, root))
     groups.write.parquet(f"{root}/groups")
     groups = spark.read.schema("group long, set_key long").parquet(f"{root}/groups")
-    found = connected_components(confirmed_links(groups, docs, sets, shingle_words, threshold_pct))
-    named = sets.select("set_key", "first_id").join(found.withColumnRenamed("node", "set_key"), "set_key")
+    links = confirmed_links(groups, docs, sets, shingle_words, threshold_pct)
+    large.write.parquet(f"{root}/large-nodes")
+    large = spark.read.schema(large.schema).parquet(f"{root}/large-nodes")
+    if not large.isEmpty():
+        links = links.unionByName(exact_links(large, docs, sets, shingle_words, threshold_pct))
+    found = connected_components(links)
+    firsts = sets.select("set_key", F.col("first.doc_id").alias("first_id"))
+    named = firsts.join(found.withColumnRenamed("node", "set_key"), "set_key")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = named.join(least, "component").select("set_key", "component_id")
-    alone = sets.join(linked, "set_key", "left_anti").select("set_key", F.col("first_id").alias("component_id"))
+    alone = firsts.join(linked, "set_key", "left_anti").withColumnRenamed("first_id", "component_id")
     by_set = linked.unionByName(alone)
     own = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
     with_words = own.where("set_key IS NOT NULL").join(by_set, "set_key", "left")
