@@ -234,7 +234,8 @@ def remove_repeated(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
     carried = (F.struct(*carry) if carry else F.lit(None).cast("struct<none:int>")).alias("carried")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, carried)
     spans = repeated_spans(rows.where(F.octet_length("text") >= length), length)
-    by_text = spans.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "strings")).alias("found"))
+    # A set, because every copy of a text has reported the same spans.
+    by_text = spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "strings")).alias("found"))
     keyed = rows.select("doc_id", "carried", *text_key(F.col("text")), F.col("text").cast("binary").alias("text"))
 
     def start():
