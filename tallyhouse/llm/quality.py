@@ -2,14 +2,17 @@
 
 A fixed cutoff on, say, symbols per word fits one source and ruins another.
 Here fixed rules remove only hopeless texts; what else is unusual is judged
-against quantile sketches of the same language and source. The sketches merge,
-so they are built where the rows are and a source that holds most of the rows
-is no burden. Everything runs in Spark's own functions.
+against quantile sketches of the same language and source. A sketch counts rows in
+logarithmic buckets. Counts add up, so sketches are built where the rows are, a source
+that holds most of the rows is no burden, and the same rows always give the same
+verdicts. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fresh_dir
@@ -20,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 EVEN_ROWS = 10
 #: Shares that rise with bad quality, and the least value that can count as unusual.
 SHARES = {"symbol_share": 0.02, "dup_line_share": 0.3, "repeat_share": 0.3}
+#: A bucket's upper end over its lower end, and the bucket of shares that are zero.
+STEP, ZERO = 1.02, -1000
 
 
 def let(value: Column, body) -> Column:
@@ -84,22 +89,50 @@ def with_text_statistics(docs: DataFrame, text: Column, prefix: str = "") -> Dat
     return docs.withColumns(both | {prefix + again: F.col(prefix + n)["again"].cast("long") for n, again in pairs.items()})
 
 
-def quartiles(sketch: Column) -> list[Column]:
-    """Lower quartile, median and upper quartile; NULL for an empty or missing sketch."""
-    filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-    return [F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+def bucket_of(share: Column) -> Column:
+    """Number of the sketch bucket that counts a share."""
+    place = F.floor(F.log(share) / F.lit(math.log(STEP)))
+    return F.when(share > 0, F.greatest(place, F.lit(ZERO + 1))).otherwise(ZERO).cast("int")
+
+
+def quartiles(sketch: Column) -> Column:
+    """Lower quartile, median and upper quartile of a sketch, an ascending array of (bucket, n).
 
+    Each is the upper end of the bucket that holds it; NULL in a sketch without rows.
+    """
+
+    def reached(counts: Column, held: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("below"), F.lit(None).cast("int").alias("bucket"))
+        found = F.aggregate(
+            counts, start, lambda s, x: F.struct(
+                (s["below"] + x["n"]).alias("below"),
+                F.when((x["n"] > 0) & (s["below"] < held), x["bucket"]).otherwise(s["bucket"]).alias("bucket"),
+            ), lambda s: s["bucket"],
+        )
+        return let(found, lambda b: F.when(b == ZERO, 0.0).otherwise(F.pow(F.lit(STEP), b + 1)))
 
-def with_other_sources(sketches: DataFrame) -> DataFrame:
-    """Add to each source's sketches those of its language's other sources, merged, with names led by ``other_``."""
-    orders = [F.col("source"), F.col("source").desc()]
-    ahead = [Window.partitionBy("lang").orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in orders]
+    def of(counts: Column) -> Column:
+        total = F.aggregate(counts, F.lit(0).cast("long"), lambda s, x: s + x["n"])
+        return let(total, lambda n: F.array(*[reached(counts, q * n) for q in (0.25, 0.5, 0.75)]))
 
-    def others(c: str) -> Column:
-        sides = [F.kll_merge_agg_double(c).over(w) for w in ahead]
-        return F.coalesce(F.kll_sketch_merge_double(*sides), *sides)
+    return let(sketch, of)
 
-    return sketches.withColumns({f"other_{c}": others(c) for c in SHARES})
+
+def sketches_of(rows: DataFrame) -> DataFrame:
+    """Sketches of every source: lang, source, share, its number of rows, and its own and its language's sketch."""
+    shares = F.explode(F.array(*[F.struct(F.lit(c).alias("share"), bucket_of(F.col(c)).alias("bucket")) for c in SHARES]))
+    counts = rows.select("lang", "source", shares.alias("x")).groupBy("lang", "source", "x.share", "x.bucket").agg(F.count("*").alias("n"))
+    sketch = F.sort_array(F.collect_list(F.struct("bucket", "n")))
+    own = counts.groupBy("lang", "source", "share").agg(F.sum("n").alias("rows"), sketch.alias("own"))
+    whole = counts.groupBy("lang", "share", "bucket").agg(F.sum("n").alias("n")).groupBy("lang", "share").agg(sketch.alias("whole"))
+    return own.join(whole, ["lang", "share"])
+
+
+def without(whole: Column, part: Column) -> Column:
+    """The sketch of the rows of ``whole`` that are not in ``part``."""
+    return let(F.map_from_entries(part), lambda own: F.transform(
+        whole, lambda x: F.struct(x["bucket"].alias("bucket"), (x["n"] - F.coalesce(own[x["bucket"]], F.lit(0))).alias("n"))
+    ))
 
 
 def judge(docs: DataFrame, reach: float = 3.0, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -135,23 +168,22 @@ def judge(docs: DataFrame, reach: float = 3.0, carry: tuple[str, ...] = ()) -> D
         }
     )
     usable = measured.drop("carried").where(~F.col("base_failed")).dropDuplicates(["lang", "source", "text_key"])
-    sketches = usable.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *[F.kll_sketch_agg_double(c).alias(c) for c in SHARES]
+    sketches = sketches_of(usable).select(
+        "lang", "source", "share", "rows", quartiles(F.col("own")).alias("own"), quartiles(without(F.col("whole"), F.col("own"))).alias("other")
+    )
+    low, middle, high = (F.col("own")[i] for i in range(3))
+    other_low, other_middle, other_high = (F.col("other")[i] for i in range(3))
+    floor = F.create_map(*[F.lit(x) for pair in SHARES.items() for x in pair])[F.col("share")]
+    other_limit = F.greatest(floor, other_high + reach * (other_high - other_low))
+    trust = F.col("rows") / (F.col("rows") + EVEN_ROWS)
+    level = trust * middle + (1 - trust) * F.coalesce(other_middle, middle)
+    # What is usual above the median: in other sources, or as far as below it in this one.
+    room = F.greatest(other_limit - other_middle, trust * (1 + 2 * reach) * (middle - low))
+    own = F.least(high + reach * (high - low), level + room)
+    limit = F.greatest(floor, trust * own + (1 - trust) * (level + room))
+    limits = sketches.withColumn("limit", limit).groupBy("lang", "source").agg(
+        *[F.max(F.when(F.col("share") == c, F.col("limit"))).alias(f"{c}_limit") for c in SHARES]
     )
-
-    def limit(c: str, floor: float) -> Column:
-        low, middle, high = quartiles(F.col(c))
-        other_low, other_middle, other_high = quartiles(F.col(f"other_{c}"))
-        other_limit = F.greatest(F.lit(floor), other_high + reach * (other_high - other_low))
-        trust = F.col("rows") / (F.col("rows") + EVEN_ROWS)
-        level = trust * middle + (1 - trust) * F.coalesce(other_middle, middle)
-        # What is usual above the median: in other sources, or as far as below it in this one.
-        room = F.greatest(other_limit - other_middle, trust * (1 + 2 * reach) * (middle - low))
-        own = F.least(high + reach * (high - low), level + room)
-        return F.greatest(F.lit(floor), trust * own + (1 - trust) * (level + room)).alias(f"{c}_limit")
-
-    compared = with_other_sources(sketches)
-    limits = compared.select("lang", "source", *[limit(c, x) for c, x in SHARES.items()])
     usual = F.lit(True)
     for c in SHARES:
         usual &= F.col(c) <= F.coalesce(F.col(f"{c}_limit"), F.lit(1.0))

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import (
@@ -169,6 +170,26 @@ def test_small_sources_of_another_style_are_kept(spark):
     assert judged(spark, usual + technical + bad) == [True] * 499 + [False] * 3
 
 
+def test_verdicts_do_not_depend_on_the_partitions(spark):
+    """Made-up texts with widely spread symbol shares, judged twice."""
+    rng = random.Random(4)
+    rows = [(i, prose(f"p{i}", int(rng.paretovariate(1) * 9) % 3000), "en", f"s{i % 3}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    first, second = ([tuple(r) for r in quality.judge(docs.repartition(n)).orderBy("doc_id").collect()] for n in (2, 7))
+    assert first == second
+    assert 0 < sum(not r[7] for r in first) < 500
+
+
+def test_quartiles_of_a_sketch_match_sorted_values(spark):
+    rng = random.Random(6)
+    for values in ([rng.lognormvariate(-3, 1) for _ in range(999)], [0.0] * 30 + [0.5] * 70, [0.25], []):
+        table = spark.createDataFrame([(v,) for v in values], "v double").groupBy(quality.bucket_of(F.col("v")).alias("bucket"))
+        sketch = table.agg(F.count("*").alias("n")).agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("s"))
+        got = sketch.select(quality.quartiles(F.col("s"))).first()[0]
+        want = [sorted(values)[-(-len(values) * q // 4) - 1] if values else None for q in (1, 2, 3)]
+        assert all(g is None if w is None else w <= g <= w * 1.021 for g, w in zip(got, want))
+
+
 def shingle_sets(width):
     out = {}
     for doc_id, text, *_ in corpus():
@@ -212,6 +233,42 @@ def test_edited_copies_of_one_text_stay_together(spark):
     assert [r.doc_id for r in rows if r.component_id != 0] == []
 
 
+def test_copies_of_copies_stay_in_large_groups(spark):
+    """Copies of edited copies, similar to the copy they were made from but not to the original."""
+    rng = random.Random(12)
+
+    def edited(words, name, places):  # made-up edits, each of which changes three shingles
+        out = list(words)
+        for at in rng.sample(range(5, 395, 5), places):
+            out[at] = f"{name}x{at}"
+        return out
+
+    original = [f"w{i}" for i in range(400)]
+    copies = [edited(original, f"e{i}", 10) for i in range(3000)]
+    texts = [original, *copies, *[edited(c, f"f{i}", 10) for i, c in enumerate(copies[:1000])]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs.repartition(8), 3, 85).collect()
+    assert [r.doc_id for r in rows if r.component_id != 0] == []
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    """One id on two unlike texts: each has its own near copies."""
+    texts = [[f"{name}{i}" for i in range(200)] for name in ("a", "b")]
+    rows = [(1, texts[0]), (1, texts[1]), (2, [*texts[0], "end"]), (3, [*texts[1], "end"]), (4, ["c", *texts[0]])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1)]
+
+
+def test_copies_of_a_text_list_its_repeated_spans_once(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    docs = spark.createDataFrame([(text,)] * 500, "text string")
+    spans = repeated_passages.repeated_spans(docs, 200).distinct().count()
+    left = repeated_passages.remove_repeated(docs.selectExpr("1 AS doc_id", "text")).distinct().collect()
+    assert spans < 100
+    assert [(r.n_bytes, list(r.starts), list(r.ends), bytes(r.kept)) for r in left] == [(len(text), [0], [len(text)], b"")]
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_repeated_passages_match_all_strings(docs, nothing, monkeypatch, crowded):
     if crowded:  # every group of segments takes the way meant for very common passages
