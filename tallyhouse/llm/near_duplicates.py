@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_groups, map_text
-from tallyhouse.llm.ngram_join import ngram_join
+from tallyhouse.llm.ngram_join import connected, ngram_join
 from tallyhouse.llm.text_hashes import MULTIPLIER, WordHasher, mixed, shingles
-from tallyhouse.operators.components import connected_components
 from tallyhouse.session import fresh_dir
 
 #: Minwise tokens for each set.
@@ -269,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int
     large = spark.read.schema(large.schema).parquet(f"{root}/large-nodes")
     if not large.isEmpty():
         links = links.unionByName(exact_links(large, docs, sets, shingle_words, threshold_pct))
-    found = connected_components(links)
+    found = connected(links, f"{root}/found")
     firsts = sets.select("set_key", F.col("first.doc_id").alias("first_id"))
     named = firsts.join(found.withColumnRenamed("node", "set_key"), "set_key")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

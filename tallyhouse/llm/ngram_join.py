@@ -109,7 +109,7 @@ def candidate_lists(sets: DataFrame, threshold_pct: int, root: str) -> DataFrame
 
 
 def joined_in_tasks(links: DataFrame) -> DataFrame:
-    """Links (a, b) of the same components, fewer and in stars: what one task reads is joined there."""
+    """Links (a, b) of the same components, in stars: every node of what one task reads, and the least it is joined to."""
 
     def stars(held: list[np.ndarray]) -> pa.RecordBatch:
         nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
@@ -121,8 +121,7 @@ def joined_in_tasks(links: DataFrame) -> DataFrame:
             np.minimum.at(least, a, lower)
             np.minimum.at(least, b, lower)
             least = least[least]
-        linked = np.flatnonzero(least != np.arange(len(nodes)))
-        return pa.record_batch([pa.array(nodes[linked]), pa.array(nodes[least[linked]])], names=["a", "b"])
+        return pa.record_batch([pa.array(nodes), pa.array(nodes[least])], names=["a", "b"])
 
     def run(batches):
         held = []
@@ -138,11 +137,14 @@ def joined_in_tasks(links: DataFrame) -> DataFrame:
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
-    """Connected components of links (a, b), most of them joined before any shuffle."""
+    """Connected components of links (a, b), as node and component; most are joined before any shuffle."""
     for name in ("given", "joined"):
         links.write.parquet(f"{path}-{name}")
         links = links.sparkSession.read.schema("a long, b long").parquet(f"{path}-{name}")
-        links = joined_in_tasks(links.coalesce(links.count() // LINKS + 1))
+        tasks = links.count() // LINKS + 1
+        links = joined_in_tasks(links.coalesce(tasks))
+        if tasks == 1:  # nothing is left to join
+            return links.toDF("node", "component")
     return connected_components(links)
 
 
