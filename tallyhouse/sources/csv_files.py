@@ -59,10 +59,13 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool, stream: dict[str, str] | None = None
+) -> DataFrame:
     with_raw = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
     options = {**READ_OPTIONS, "columnNameOfCorruptRecord": RAW_LINE, "multiLine": str(multi_line).lower()}
-    df = spark.read.schema(with_raw).options(**options).csv(path)
+    reader = spark.readStream if stream else spark.read
+    df = reader.schema(with_raw).options(**options, **(stream or {})).csv(path)
     # Spark parses only the fields that a query uses, so which lines are malformed would depend
     # on the query; this condition, always true, uses all fields.
     return df.where(F.hash(*[F.col(f.name) for f in schema.fields]) >= -(2**31))
@@ -81,8 +84,22 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
     them. Files are split between tasks. ``multi_line`` allows line breaks inside
     quoted fields, but then one task reads a whole file, so keep such files small.
     """
-    df = _read(spark, path, schema, multi_line).where(F.col(RAW_LINE).isNull())
-    return df.select(
+    return well_formed(_read(spark, path, schema, multi_line), schema)
+
+
+def stream_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False, max_files: int = 1000) -> DataFrame:
+    """A stream of the CSV files that arrive in ``path``, read as :func:`read_csv_table` does.
+
+    Malformed lines stay in the stream, with their text in the column RAW_LINE, so that each
+    micro-batch can set its own aside; :func:`well_formed` leaves them out. A micro-batch
+    takes up to ``max_files`` files.
+    """
+    return _read(spark, path, schema, multi_line, {"maxFilesPerTrigger": str(max_files)})
+
+
+def well_formed(df: DataFrame, schema: StructType) -> DataFrame:
+    """The rows without a malformed line, with the columns of ``schema``."""
+    return df.where(F.col(RAW_LINE).isNull()).select(
         *[
             F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, StringType)

@@ -8,7 +8,8 @@ age land on their own day, corrections replace earlier versions (moving a
 sale between days if needed) and a replayed batch changes nothing. Progress
 is kept in the query's checkpoint and the table's load log: a restarted
 query resumes at the first unfinished micro-batch, and a batch that was
-already merged before a stop is skipped.
+already merged before a stop is skipped. Malformed CSV lines of a micro-batch
+are written to the table's ``malformed`` folder.
 
 Quality counts are a plain streaming aggregation whose state lives in the
 checkpoint.
@@ -24,11 +25,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import TRANSACTION_COLUMNS, amounts_valid, keys_present
 from tallyhouse.plans.incremental import SalesTable, apply_load, initialize
 from tallyhouse.schemas import LOAD_COLUMNS, PURCHASE_BATCHES, TRANSACTIONS
+from tallyhouse.sources.csv_files import RAW_LINE, stream_csv_table, well_formed
 
 
 def file_stream(
     spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
+    """Files as they arrive in ``path``; CSV streams also hold malformed lines (RAW_LINE)."""
+    if fmt == "csv":
+        return stream_csv_table(spark, path, schema, **({"max_files": max_files} if max_files else {}))
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -58,7 +63,13 @@ def upsert_stream(
             # Batches are numbered from 0 in every checkpoint; its own id tells them apart.
             stream_id.append(session.read.text(f"{checkpoint}/metadata").first().value)
         stream = json.loads(stream_id[0])["id"]
-        rows = batch.select(*TRANSACTION_COLUMNS)
+        if RAW_LINE in batch.columns:
+            # A folder for each micro-batch: one that is replayed writes the same again.
+            malformed = batch.where(F.col(RAW_LINE).isNotNull()).select(F.col(RAW_LINE).alias("raw_line"))
+            malformed.write.mode("overwrite").parquet(table.path(f"malformed/stream={stream}/batch={batch_id}"))
+            rows = well_formed(batch, TRANSACTIONS)
+        else:
+            rows = batch.select(*TRANSACTION_COLUMNS)
         apply_load(session, table, rows, f"{name}:{stream}:{batch_id}", stream=stream)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -140,7 +151,8 @@ def stream_quality_counts(
     The aggregation state (one row per load) lives in the checkpoint; after
     each micro-batch the complete result replaces ``output_path``.
     """
-    counts = quality_counts(file_stream(spark, source_path, PURCHASE_BATCHES, fmt))
+    source = file_stream(spark, source_path, PURCHASE_BATCHES, fmt)
+    counts = quality_counts(well_formed(source, PURCHASE_BATCHES) if fmt == "csv" else source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
