@@ -8,6 +8,7 @@ that survive are the piece's tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 
@@ -25,6 +26,8 @@ CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0  -     　]")
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = np.iinfo(np.int64).max
+#: Pieces of more bytes are merged one by one: rounds over all their symbols would take too long.
+LONG_PIECE = 1000
 
 
 class PairMerger:
@@ -40,16 +43,29 @@ class PairMerger:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.merged = keys[order], order, merged
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of pairs of symbols, NONE for pairs without a merge, and the symbols that they become."""
+        wanted = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], NONE), self.merged[self.ranks[at]]
+
     def count(self, pieces: list[bytes]) -> np.ndarray:
+        counts = np.zeros(len(pieces), np.int64)
+        is_long = np.fromiter((len(p) > LONG_PIECE for p in pieces), bool, len(pieces))
+        for i in np.flatnonzero(is_long).tolist():
+            counts[i] = self.count_long(pieces[i])
+        counts[~is_long] = self.count_together([p for p in pieces if len(p) <= LONG_PIECE])
+        return counts
+
+    def count_together(self, pieces: list[bytes]) -> np.ndarray:
+        """Symbols left of each piece. A round merges every piece's lowest-ranked pair."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         counts, rows = lengths.copy(), np.repeat(np.arange(len(pieces)), lengths)
         symbols = self.first[np.frombuffer(b"".join(pieces), np.uint8)]
         while len(symbols) > 1:
-            # ranks[i]: rank of the pair (i, i + 1), NONE across rows and for pairs without a merge
-            wanted = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            ranks = np.where((self.keys[at] == wanted) & (rows[:-1] == rows[1:]), self.ranks[at], NONE)
-            ranks = np.append(ranks, NONE)
+            # ranks[i]: rank of the pair (i, i + 1), NONE across rows
+            ranks, merged = self.rank(symbols[:-1], symbols[1:])
+            ranks = np.append(np.where(rows[:-1] == rows[1:], ranks, NONE), NONE)
             starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
             sizes = np.diff(np.append(starts, len(rows)))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
@@ -58,12 +74,52 @@ class PairMerger:
             index = np.arange(len(chosen))
             run_start = np.maximum.accumulate(np.where(chosen, -1, index))
             chosen &= (index - run_start) % 2 == 1
-            symbols[chosen] = self.merged[ranks[chosen]]
+            symbols[chosen] = merged[chosen[:-1]]
             keep = np.append(True, ~chosen[:-1]) & (lowest != NONE)
             counts -= np.bincount(rows[chosen], minlength=len(counts))
             symbols, rows = symbols[keep], rows[keep]
         return counts
 
+    def count_long(self, piece: bytes) -> int:
+        """Symbols left of one piece. Places are kept by rank, so that a round touches only its own pairs."""
+        symbols = self.first[np.frombuffer(piece, np.uint8)]
+        n = left = len(symbols)
+        before, after = np.arange(-1, n), np.arange(1, n + 2)
+        ranks, merged = np.full(n, NONE), np.zeros(n, np.int64)
+        places: dict[int, list[int]] = {}
+        queue: list[int] = []
+
+        def note(at: np.ndarray) -> None:
+            """Look up the pairs that start at these places."""
+            ranks[at], merged[at] = self.rank(symbols[at], symbols[after[at]])
+            at = at[ranks[at] != NONE]
+            for rank, place in zip(ranks[at].tolist(), at.tolist()):
+                if rank not in places:
+                    places[rank] = []
+                    heapq.heappush(queue, rank)
+                places[rank].append(place)
+
+        note(np.arange(n - 1))
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(places.pop(rank))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            # Of overlapping pairs, as in a run of one symbol, every other one merges.
+            index = np.arange(len(at))
+            run_start = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), index, 0))
+            at = at[(index - run_start) % 2 == 0]
+            gone = after[at]
+            symbols[at] = merged[at]
+            ranks[at] = ranks[gone] = NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            left -= len(at)
+            changed = np.unique(np.append(at, before[at]))
+            note(changed[(changed >= 0) & (after[changed] < n)])
+        return left
+
 
 class TokenCounter:
     """Token counts of texts, remembering those of up to about ``max_chunks`` words."""

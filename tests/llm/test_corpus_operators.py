@@ -80,6 +80,15 @@ def test_token_counts_match_the_library(docs):
     assert got == sorted(str((i, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids))) for i, t in texts)
 
 
+def test_token_counts_of_very_long_words(spark, nothing):
+    library, letters = Tokenizer.from_file(BYTES), random.Random(5)
+    words = ["".join(letters.choices("etaoinshrdlu", k=100_000)), "a" * 99_999, "é" * 50_001, "ab" * 3_000 + "."]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, BYTES).collect()}
+    assert got == {i: len(library.encode(w, add_special_tokens=False).ids) for i, w in enumerate(words)}
+    assert token_counts.count_tokens(nothing, BYTES).count() == 0
+
+
 def test_token_files_hold_the_corpus_in_order(spark, docs):
     path = fresh_dir(spark, "test-token-files")
     token_files.write_token_files(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), path, WORDS)
