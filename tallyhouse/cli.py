@@ -8,6 +8,8 @@
     python -m tallyhouse.cli load-csv --lines /data/shop/landing_lines.parquet --out /data/parsed
     python -m tallyhouse.cli incremental --history /data/shop/purchases.parquet \\
         --batches /data/shop/purchase_batches.parquet --table /data/sales
+    python -m tallyhouse.cli withdraw --load load-2025-01-10 --history /data/shop/purchases.parquet \\
+        --batches /data/shop/purchase_batches.parquet --table /data/sales
     python -m tallyhouse.cli publish --out /data/out --database shop
     python -m tallyhouse.cli generate --out /data/synthetic --transactions 1000000
     python -m tallyhouse.cli report daily_sales --raw /data/shop --output /data/reports/daily_sales
@@ -74,6 +76,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--batches", required=True)
     p.add_argument("--table", required=True)
 
+    p = sub.add_parser("withdraw", help="take a merged load back out of an incremental table")
+    p.add_argument("--load", required=True)
+    p.add_argument("--history", required=True)
+    p.add_argument("--batches", required=True)
+    p.add_argument("--table", required=True)
+
     p = sub.add_parser("publish", help="publish the six stage tables in a SQL database")
     p.add_argument("--out", required=True)
     p.add_argument("--database", required=True)
@@ -125,6 +133,11 @@ def main(argv: list[str] | None = None) -> int:
         incremental.initialize(spark, table, history)
         applied = incremental.apply_loads(spark, table, batches)
         print(f"applied {len(applied)} loads: {', '.join(applied)}")
+    elif args.command == "withdraw":
+        history = spark.read.schema(TRANSACTIONS).parquet(args.history)
+        batches = spark.read.schema(PURCHASE_BATCHES).parquet(args.batches)
+        done = incremental.withdraw_load(spark, incremental.SalesTable(args.table), history, batches, args.load)
+        print(f"{'withdrew' if done else 'not in the table:'} {args.load}")
     elif args.command == "publish":
         pipeline.publish_tables(spark, args.out, args.database, args.location).show()
     elif args.command == "generate":

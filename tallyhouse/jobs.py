@@ -232,6 +232,11 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     return cust.customer_rfm(_cleaned(spark, source_dir))
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten others most typically bought by the same customers."""
+    return cust.product_recommendations(_cleaned(spark, source_dir))
+
+
 def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: buying customers split into first-time and returning."""
     return cust.new_vs_returning_daily(_cleaned(spark, source_dir))

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans import history, pipeline, refresh
+from tallyhouse.plans import history, incremental, pipeline, refresh
 from tallyhouse.plans.incremental import SalesTable
 from tallyhouse.plans.pipeline import RawZone
 from tallyhouse.session import fresh_dir
@@ -116,6 +116,15 @@ def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_loads(spark, table, t.purchases, t.purchase_batches)
 
 
+def withdraw_load(spark: SparkSession, source_dir: str, load_id: str = "load-2025-01-10") -> DataFrame:
+    """Merge every daily load, then take one back out; returns the cleaned rows without it."""
+    t, table = ShopTables(spark, source_dir), SalesTable(fresh_dir(spark, "withdraw"))
+    incremental.initialize(spark, table, t.purchases)
+    incremental.apply_together(spark, table, t.purchase_batches)
+    incremental.withdraw_load(spark, table, t.purchases, t.purchase_batches, load_id)
+    return table.cleaned(spark).drop(incremental.DAY)
+
+
 def _file_glob(source_dir: str, name: str) -> str:
     """A glob matching the table's Parquet file or folder, usable as a file-stream source.
 

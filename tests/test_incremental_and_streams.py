@@ -23,6 +23,7 @@ def test_load_lateness_matches_sql(spark, sf_dir):
     "name",
     [
         "incremental_daily_load",
+        "withdraw_load",
         "stream_clean_transactions",
         "stream_daily_sales",
         "stream_customer_totals",
@@ -128,6 +129,65 @@ def test_stop_at_any_write_loses_nothing(spark, monkeypatch, rebuilt, step):
     assert _contents(spark, table) == rebuilt
 
 
+def _as_batch(df, load_id):
+    return df.selectExpr(f"'{load_id}' AS load_id", "timestamp_ntz'2024-03-09 00:00:00' AS loaded_at", "*")
+
+
+def test_withdrawn_load_leaves_no_trace_and_can_return(spark, rebuilt):
+    history = spark.createDataFrame(HISTORY, TRANSACTIONS)
+    # The other load corrects T2 and, as the faulty one does, brings T5.
+    other = spark.createDataFrame([_sale("T2", "C3", 3), _sale("T5", "C5", 3)], TRANSACTIONS)
+    batches = _as_batch(spark.createDataFrame(LOAD, TRANSACTIONS), "faulty").unionByName(_as_batch(other, "other"))
+    table = inc.SalesTable(fresh_dir(spark, "inc-withdraw"), with_customers=True)
+    inc.initialize(spark, table, history)
+    inc.apply_loads(spark, table, batches)
+    everything = _contents(spark, table)
+    assert not inc.withdraw_load(spark, table, history, batches, "unknown")
+    assert _contents(spark, table) == everything
+
+    without = inc.SalesTable(fresh_dir(spark, "inc-without"), with_customers=True)
+    inc.initialize(spark, without, history.unionByName(other))
+    expected = _contents(spark, without)
+    assert inc.withdraw_load(spark, table, history, batches, "faulty")
+    assert _contents(spark, table) == expected
+    assert not inc.withdraw_load(spark, table, history, batches, "faulty")
+    assert inc.apply_loads(spark, table, batches) == []
+    assert _contents(spark, table) == expected
+
+    load = batches.where("load_id = 'faulty'")
+    assert not inc.apply_load(spark, table, load, "faulty")
+    assert inc.apply_load(spark, table, load, "faulty", again=True)
+    assert _contents(spark, table) == everything
+
+
+@pytest.mark.parametrize("step", [0, 2, 5, 8])
+def test_stopped_withdrawal_is_finished_later(spark, monkeypatch, step):
+    history, load = (spark.createDataFrame(rows, TRANSACTIONS) for rows in (HISTORY, LOAD))
+    batches = _as_batch(load, "faulty")
+    table = inc.SalesTable(fresh_dir(spark, "inc-withdraw-stop"), with_customers=True)
+    inc.initialize(spark, table, history)
+    before = _contents(spark, table)
+    inc.apply_loads(spark, table, batches)
+    done = []
+
+    def stops(write):
+        def call(*args, **kwargs):
+            if len(done) == step:
+                raise InterruptedError
+            done.append(1)
+            return write(*args, **kwargs)
+
+        return call
+
+    with monkeypatch.context() as patch:
+        for name in ("_write_partitions", "_empty_partitions", "_log"):
+            patch.setattr(inc, name, stops(getattr(inc, name)))
+        with pytest.raises(InterruptedError):
+            inc.withdraw_load(spark, table, history, batches, "faulty")
+    assert inc.apply_loads(spark, table, batches) == []
+    assert _contents(spark, table) == before
+
+
 def test_moved_sale_empties_its_old_day(spark):
     history = spark.createDataFrame([_sale("T1", "C1", 1)], TRANSACTIONS)
     fix = spark.createDataFrame([_sale("T1", "C1", 2)], TRANSACTIONS)

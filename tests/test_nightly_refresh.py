@@ -9,7 +9,7 @@ import pytest
 from tallyhouse import runs
 from tallyhouse.duckdb_sql import duckdb_sql
 from tallyhouse.plans import history, pipeline, refresh
-from tallyhouse.plans.incremental import SalesTable, apply_together
+from tallyhouse.plans.incremental import SalesTable, apply_together, withdraw_load
 from tallyhouse.plans.pipeline import RawZone
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, PURCHASE_BATCHES, TRANSACTIONS
 from tallyhouse.session import fresh_dir
@@ -61,6 +61,8 @@ def test_daily_sales_follow_each_load_and_survive_a_stop(spark, shop):
     want = [(1, 3, money("15.00"), money("9.00")), (4, 1, money("7.00"), money("5.00"))]
     assert run(2) == want
     assert run(2) == want
+    assert withdraw_load(spark, table, sales, loads(spark, *numbered), "load-2")
+    assert run(2) == run(1) == [(1, 2, money("10.00"), money("6.00")), (2, 1, money("5.00"), money("3.00")), (4, 1, money("7.00"), money("5.00"))]
 
 
 def test_warehouse_is_published_only_after_its_checks(spark, shop, monkeypatch):
