@@ -4,7 +4,8 @@ from datetime import datetime
 from decimal import Decimal
 
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.plans import quality
+from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 
 
 def _plan(df) -> str:
@@ -21,3 +22,11 @@ def test_cleaning_sends_each_row_once_and_sorts_none_before(spark):
     plan = _plan(clean(spark.createDataFrame([_sale("T1", 1)], TRANSACTIONS)))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_quality_report_keeps_no_counts_for_each_id(spark):
+    sales = spark.createDataFrame([_sale("T1", 1), _sale("T1", 1), _sale("T1", 2), _sale(None, 1), _sale(None, 2)], TRANSACTIONS)
+    report = quality.quality_report(sales, spark.createDataFrame([], CUSTOMERS), spark.createDataFrame([], PRODUCTS))
+    assert "count(distinct transaction_id" not in _plan(report)
+    found = {r["check_name"]: r["violations"] for r in report.collect()}
+    assert (found["duplicate_transaction_id"], found["null_transaction_id"]) == (2, 2)
