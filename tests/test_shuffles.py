@@ -6,6 +6,7 @@ from decimal import Decimal
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.plans import quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tallyhouse.sources.csv_files import multiset_difference
 
 
 def _plan(df) -> str:
@@ -30,3 +31,12 @@ def test_quality_report_keeps_no_counts_for_each_id(spark):
     assert "count(distinct transaction_id" not in _plan(report)
     found = {r["check_name"]: r["violations"] for r in report.collect()}
     assert (found["duplicate_transaction_id"], found["null_transaction_id"]) == (2, 2)
+
+
+def test_tables_are_compared_without_sending_their_values(spark):
+    a = spark.createDataFrame([("x", None), (None, "x"), ("", "y"), ("z", "z"), ("z", "z")], "p string, q string")
+    b = spark.createDataFrame([("x", None), ("x", None), (None, "y"), ("z", "z")], "p string, q string")
+    assert tuple(multiset_difference(a, b).first()) == (3, 2)
+    assert tuple(multiset_difference(a, a).first()) == (0, 0)
+    plan = _plan(multiset_difference(a, b))
+    assert "hashpartitioning(p" not in plan
