@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from tallyhouse.operators.cleaning import clean
+from tallyhouse.operators.cleaning import clean, rejected_rows
 from tallyhouse.plans import quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.sources.csv_files import multiset_difference
@@ -33,6 +33,24 @@ def test_quality_report_keeps_no_counts_for_each_id(spark):
     assert (found["duplicate_transaction_id"], found["null_transaction_id"]) == (2, 2)
 
 
+def test_rejected_rows_of_a_sale_are_found_in_one_task(spark):
+    rows = [_sale("T1", 1), _sale("T1", 2), _sale("T1", 2), _sale("T2", 1, "-1.00"), _sale("T2", 1, "-1.00"), _sale("T3", 1, customer=None)]
+    rows += [_sale(None, 1), _sale(None, 1), _sale(None, 2)]
+    rejected = rejected_rows(spark.createDataFrame(rows, TRANSACTIONS))
+    found = sorted((r["transaction_id"] or "", r["transaction_date"].day, r["reason"]) for r in rejected.collect())
+    assert found == [
+        ("", 1, "duplicate"),
+        ("", 1, "duplicate"),
+        ("", 2, "null_key"),
+        ("T1", 1, "duplicate"),
+        ("T1", 2, "duplicate"),
+        ("T2", 1, "duplicate"),
+        ("T2", 1, "invalid_amount"),
+        ("T3", 1, "null_key"),
+    ]
+    assert _plan(rejected.where("transaction_id IS NOT NULL")).count("Exchange") == 1
+
+
 def test_tables_are_compared_without_sending_their_values(spark):
     a = spark.createDataFrame([("x", None), (None, "x"), ("", "y"), ("z", "z"), ("z", "z")], "p string, q string")
     b = spark.createDataFrame([("x", None), ("x", None), (None, "y"), ("z", "z")], "p string, q string")
