@@ -1,11 +1,13 @@
 """How often rows are sent between tasks: tables of sales are large, so once is enough."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 
 from tallyhouse.operators.cleaning import clean, rejected_rows
-from tallyhouse.plans import quality
+from tallyhouse.plans import incremental, quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tallyhouse.session import fresh_dir
 from tallyhouse.sources.csv_files import multiset_difference
 
 
@@ -58,3 +60,14 @@ def test_tables_are_compared_without_sending_their_values(spark):
     assert tuple(multiset_difference(a, a).first()) == (0, 0)
     plan = _plan(multiset_difference(a, b))
     assert "hashpartitioning(p" not in plan
+
+
+def test_loads_gather_each_day_once(spark):
+    table = incremental.SalesTable(fresh_dir(spark, "one-gathering"))
+    incremental.initialize(spark, table, spark.createDataFrame([_sale("T1", 1)], TRANSACTIONS))
+    incremental.apply_load(spark, table, spark.createDataFrame([_sale("T2", 1), _sale("T3", 2)], TRANSACTIONS), "load")
+    folder = table.path("_staging/survivors").removeprefix("file:")
+    assert {f for f in os.listdir(folder) if "=" in f} == {"sale_date=2024-03-01", "sale_date=2024-03-02"}
+    # A later load leaves nothing of an earlier one among the rows that it is about to write.
+    incremental.apply_load(spark, table, spark.createDataFrame([_sale("T4", 5)], TRANSACTIONS), "next")
+    assert {f for f in os.listdir(folder) if "=" in f} == {"sale_date=2024-03-05"}
