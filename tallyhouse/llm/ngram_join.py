@@ -9,12 +9,19 @@ set with any gets a longer prefix, of which more tokens must be shared, because
 more tokens costs less than comparing full sets. Most sets have no candidate left then.
 
 Candidates are gathered into clusters, and their full sets are compared there. A
-cluster too large for one task is compared with its most central members first, and
-what these leave unlinked is compared with the whole cluster, block by block.
+cluster too large for one task is compared with its most central members first. What these
+leave unlinked is compared with the whole cluster, block by block, or only with the sets that
+share a looked-up token: the larger a table, the more sets are chained into one
+cluster by chance, and hardly any two of them are candidates.
+
+Tables that grow with the documents are joined by sorting both (the hint "merge"), so that
+none is gathered on Spark's driver to be broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +48,11 @@ def least_common(size: Column | int, threshold_pct: int):
     return F.ceil(size * F.lit(threshold_pct) / 100).cast("long") if isinstance(size, Column) else -(-size * threshold_pct // 100)
 
 
+def longest_prefix(size: int, threshold_pct: int) -> int:
+    """Tokens that the last level looks up of a set of ``size``, at most."""
+    return size - least_common(size, threshold_pct) + 1 + size * LEVELS[-1] // 100
+
+
 def describe_sets(docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, a key of its set, and the tokens of its longest prefix."""
 
@@ -52,8 +64,7 @@ def describe_sets(docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
         def apply(batch):
             found = shingle_sets(hasher(batch.column("text").to_pylist()), width)
             sizes = [len(s) for s in found]
-            prefixes = [n - least_common(n, threshold_pct) + 1 + n * LEVELS[-1] // 100 for n in sizes]
-            tokens = [s[:n].view(np.int64) for s, n in zip(found, prefixes)]
+            tokens = [s[: longest_prefix(len(s), threshold_pct)].view(np.int64) for s in found]
             return {
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": sizes,
@@ -84,7 +95,7 @@ def looked_up(sets: DataFrame, added_pct: int, threshold_pct: int) -> DataFrame:
     left_out = F.floor(least_common(size, threshold_pct) * added_pct / 100)
     rows = sets.select("set_key", F.explode(F.slice("tokens", F.lit(1), prefix)).alias("token"))
     holders = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(holders, "token").join(sets.select("set_key", "n_shingles"), "set_key")
+    shared = rows.join(holders.hint("merge"), "token").join(sets.select("set_key", "n_shingles").hint("merge"), "set_key")
     of_set = Window.partitionBy("set_key")
     # Tokens that no other set holds are the rarest, so they use up places first.
     shared = shared.withColumn("places", F.count("*").over(of_set) - left_out)
@@ -101,7 +112,7 @@ def candidate_lists(sets: DataFrame, threshold_pct: int, root: str) -> DataFrame
     for level, added in enumerate(LEVELS):
         if level:
             met = rows.groupBy("token").agg(F.count("*").alias("left")).where("left > 1")
-            sets = sets.join(rows.join(met, "token").select("set_key").distinct(), "set_key", "left_semi")
+            sets = sets.join(rows.join(met.hint("merge"), "token").select("set_key").distinct().hint("merge"), "set_key", "left_semi")
         rows = looked_up(sets, added, threshold_pct)
         rows.write.parquet(f"{root}/level-{level}")
         rows = spark.read.schema(rows.schema).parquet(f"{root}/level-{level}")
@@ -148,6 +159,12 @@ def connected(links: DataFrame, path: str) -> DataFrame:
     return connected_components(links)
 
 
+def size_classes(threshold_pct: int) -> Column:
+    """One row for each of the two size classes of a set; similar sets have one in common."""
+    group = F.floor(F.log("n_shingles") / F.log(F.lit(101 / threshold_pct)))
+    return F.explode(F.array(group, group + 1))
+
+
 def clusters_of(lists: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     """Sets connected by candidate lists: cluster, set_key, n_shingles and weight.
 
@@ -156,15 +173,13 @@ def clusters_of(lists: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     similarity are not connected by it.
     """
     weights = lists.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.avg("holders").alias("weight"))
-    # Sizes of similar sets lie in one class or in adjacent ones.
-    group = F.floor(F.log("n_shingles") / F.log(F.lit(101 / threshold_pct)))
-    rows = lists.select("set_key", "token").join(weights, "set_key").withColumn("class", F.explode(F.array(group, group + 1)))
+    rows = lists.select("set_key", "token").join(weights.hint("merge"), "set_key").withColumn("class", size_classes(threshold_pct))
     # Many lists of a cluster have the same center, so links form stars, which soon settle.
     center = F.max(F.struct("weight", "set_key"))["set_key"].alias("b")
     centers = rows.groupBy("token", "class").agg(center, F.count("*").alias("members")).where("members > 1")
-    links = rows.join(centers, ["token", "class"]).select(F.col("set_key").alias("a"), "b").distinct()
+    links = rows.join(centers.hint("merge"), ["token", "class"]).select(F.col("set_key").alias("a"), "b").distinct()
     found = connected(links, f"{root}/candidates").select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
-    return found.join(weights, "set_key")
+    return found.join(weights.hint("merge"), "set_key")
 
 
 def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int, root: str) -> DataFrame:
@@ -222,7 +237,7 @@ def similar_links(groups: DataFrame, sets: DataFrame, threshold_pct: int) -> Dat
         linked = keys != least[component]
         return [keys[linked], least[component][linked]] if linked.any() else None
 
-    return map_groups(groups.join(sets, "set_key"), "group", compare, "a long, b long")
+    return map_groups(groups.join(sets.hint("merge"), "set_key"), "group", compare, "a long, b long")
 
 
 def differences(large: DataFrame, full: DataFrame) -> DataFrame:
@@ -242,7 +257,7 @@ def differences(large: DataFrame, full: DataFrame) -> DataFrame:
 
         return apply
 
-    rows = large.join(full, "set_key").join(center, "cluster")
+    rows = large.join(full.hint("merge"), "set_key").join(center, "cluster")
     return map_text(rows.select("cluster", "set_key", "n_shingles", "weight", "shingles", "center"), start, schema, column="center")
 
 
@@ -261,7 +276,20 @@ def one(n: str) -> Column:
     return F.pmod(F.xxhash64("set_key"), n)
 
 
-def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int, root: str) -> DataFrame:
+def in_blocks(asked: DataFrame, members: DataFrame) -> DataFrame:
+    """Groups (group, set_key, asked) that bring each ``asked`` set together with all ``members`` of its cluster.
+
+    Both are rows of cluster, set_key and held; a group is small enough for one task.
+    """
+    total = asked.groupBy("cluster").agg(parts(0.5).alias("asked_parts"))
+    total = total.join(members.groupBy("cluster").agg(parts(0.5).alias("parts")), "cluster")
+    rows = asked.join(total, "cluster").select("cluster", "set_key", one("asked_parts").alias("i"), every("parts").alias("j"))
+    others = members.join(total, "cluster").select("cluster", "set_key", every("asked_parts").alias("i"), one("parts").alias("j"))
+    groups = rows.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
+    return groups.groupBy(F.xxhash64("cluster", "i", "j").alias("group"), "set_key").agg(F.max("asked").alias("asked"))
+
+
+def similar_in_clusters(clusters: DataFrame, lists: DataFrame, full: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     """Links (a, b) that join all similar sets of each cluster, in blocks that one task can hold."""
     spark = clusters.sparkSession
 
@@ -270,7 +298,7 @@ def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     sizes = clusters.withColumn("held", F.col("n_shingles")).groupBy("cluster").agg(parts().alias("parts"))
-    clusters = written(clusters.join(sizes, "cluster"), "sized")
+    clusters = written(clusters.join(sizes.hint("merge"), "cluster"), "sized")
     small = clusters.where("parts = 1").select(F.col("cluster").alias("group"), "set_key", F.lit(True).alias("asked"))
     sized = full.withColumn("n_shingles", (F.octet_length("shingles") / 8).cast("long"))
     links = written(similar_links(small, sized, threshold_pct), "links")
@@ -281,7 +309,7 @@ def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int
     # First, all members of a large cluster are compared with its most central ones.
     large = written(differences(large, full), "differences")
     sets = large.select("set_key", "n_shingles", "shingles")
-    members = large.select("cluster", "set_key", "weight", (F.octet_length("shingles") / 8).alias("held"))
+    members = large.select("cluster", "set_key", "n_shingles", "weight", (F.octet_length("shingles") / 8).alias("held"))
     sizes = members.groupBy("cluster").agg(parts(0.5).alias("parts"))
     place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "set_key"))
     hubs = members.withColumn("place", place).where(F.col("place") <= HUBS).select("cluster", "set_key").join(sizes, "cluster")
@@ -292,20 +320,55 @@ def similar_in_clusters(clusters: DataFrame, full: DataFrame, threshold_pct: int
     central = written(similar_links(groups, sets, threshold_pct), "central-links")
     links = links.unionByName(central)
 
-    # Then all that is not linked to the greatest part so far is compared with the whole cluster.
+    # All that is not linked to the greatest part so far is left to compare.
     joined = connected(central, f"{root}/central").withColumnRenamed("node", "set_key")
-    labelled = written(members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")), "labelled")
+    labelled = members.join(joined.hint("merge"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    labelled = written(labelled, "labelled")
     most = labelled.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
     most = most.agg(F.max(F.struct("n", "component"))["component"].alias("most"))
-    rest = written(labelled.join(most, "cluster").where("component <> most").select("cluster", "set_key", "held"), "rest")
-    if rest.isEmpty():
+    labelled = labelled.join(most, "cluster").withColumn("left", (F.col("component") != F.col("most")).cast("long"))
+    if labelled.where("left = 1").isEmpty():
         return links
-    total = rest.groupBy("cluster").agg(parts(0.5).alias("asked_parts")).join(sizes, "cluster")
-    asked = rest.join(total, "cluster").select("cluster", "set_key", one("asked_parts").alias("i"), every("parts").alias("j"))
-    others = members.join(total, "cluster").select("cluster", "set_key", every("asked_parts").alias("i"), one("parts").alias("j"))
-    groups = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
-    groups = groups.groupBy(F.xxhash64("cluster", "i", "j").alias("group"), "set_key").agg(F.max("asked").alias("asked"))
-    return links.unionByName(written(similar_links(groups, sets, threshold_pct), "rest-links"))
+    listed = lists.select("set_key", "token").join(labelled.select("cluster", "set_key", "n_shingles", "left").hint("merge"), "set_key")
+    listed = written(listed.withColumn("class", size_classes(threshold_pct)), "listed")
+    of_list = listed.groupBy("cluster", "token", "class").agg(F.sum("left").alias("asked"), F.count("*").alias("n")).where("asked > 0 AND n > 1")
+    listed_pairs = of_list.groupBy("cluster").agg(F.sum(F.col("asked") * F.col("n")).alias("listed_pairs"))
+    pairs = labelled.groupBy("cluster").agg((F.sum("left") * F.count("*")).alias("pairs")).join(listed_pairs, "cluster")
+    by_list = F.col("listed_pairs") < F.col("pairs")
+    chosen = written(pairs.select("cluster", by_list.alias("by_list")), "chosen")
+
+    # A cluster of copies is compared as a whole. One that chance has chained is compared list by list.
+    whole = labelled.join(chosen.where("NOT by_list"), "cluster").select("cluster", "set_key", "held", "left")
+    whole = similar_links(in_blocks(whole.where("left = 1").drop("left"), whole.drop("left")), sets, threshold_pct)
+    rows = listed.join(chosen.where("by_list"), "cluster").join(of_list.hint("merge"), ["cluster", "token", "class"])
+    rows = rows.select(F.xxhash64("cluster", "token", "class").alias("cluster"), "set_key", F.col("n_shingles").alias("held"), "left")
+    rows = similar_links(in_blocks(rows.where("left = 1").drop("left"), rows.drop("left")), sized, threshold_pct)
+    return links.unionByName(written(whole, "whole-links")).unionByName(written(rows, "listed-links"))
+
+
+def prefixes(full: DataFrame, threshold_pct: int) -> DataFrame:
+    """For sets given by all their shingles, their n_shingles and the tokens of the longest prefix."""
+
+    def start():
+        def apply(batch):
+            found = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+            tokens = [s[: longest_prefix(len(s), threshold_pct)] for s in found]
+            return {"set_key": batch.column("set_key"), "n_shingles": [len(s) for s in found], "tokens": tokens}
+
+        return apply
+
+    return map_text(full, start, "set_key long, n_shingles long, tokens array<long>", column="shingles")
+
+
+def similar_sets(sets: DataFrame, full_of: Callable[[DataFrame], DataFrame], threshold_pct: int, root: str) -> DataFrame:
+    """Links (a, b) that join all similar sets of ``sets`` (set_key, n_shingles, tokens).
+
+    ``full_of`` gives all shingles of the sets that have candidates, once each.
+    """
+    lists = candidate_lists(sets, threshold_pct, root)
+    clusters_of(lists, threshold_pct, root).write.parquet(f"{root}/clusters")
+    clusters = sets.sparkSession.read.parquet(f"{root}/clusters")
+    return similar_in_clusters(clusters, lists, full_of(clusters), threshold_pct, root)
 
 
 def ngram_join(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80) -> DataFrame:
@@ -329,13 +392,12 @@ def ngram_join(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80)
     sets = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     sets = written(sets, "sets")
-    clusters = written(clusters_of(candidate_lists(sets, threshold_pct, root), threshold_pct, root), "clusters")
-    full = written(full_sets(docs, sets, clusters, shingle_words, root), "full-sets")
-    found = connected(similar_in_clusters(clusters, full, threshold_pct, root), f"{root}/found")
-    named = sets.select("set_key", "first_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
+    links = similar_sets(sets, lambda wanted: written(full_sets(docs, sets, wanted, shingle_words, root), "full-sets"), threshold_pct, root)
+    found = connected(links, f"{root}/found")
+    named = sets.select("set_key", "first_id").join(found.withColumnRenamed("node", "set_key").hint("merge"), "set_key", "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = named.join(least, "component").select("set_key", "component_id")
+    by_set = named.join(least.hint("merge"), "component").select("set_key", "component_id")
     own = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-    with_words = own.where("set_key IS NOT NULL").join(by_set, "set_key", "left").select("doc_id", "n_shingles", "component_id")
+    with_words = own.where("set_key IS NOT NULL").join(by_set.hint("merge"), "set_key", "left").select("doc_id", "n_shingles", "component_id")
     return with_words.unionByName(own.where("set_key IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

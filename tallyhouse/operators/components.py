@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     hangs all neighbours of a node onto the least of them, first the larger ones,
     then the smaller ones, until only stars are left: few rounds, however long
     the chains. No node's neighbours are gathered, so a node may have any
-    number. Rounds are written to the session's shared folder.
+    number, and none are gathered on Spark's driver to be broadcast. Rounds are written to the
+    session's shared folder.
     """
     spark, root = links.sparkSession, fresh_dir(links.sparkSession, "components")
 
@@ -35,10 +36,10 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
             break
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         large = written(large, f"large-{number}")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        moved = large.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = written(moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), f"small-{number}")
         after = state(edges)
         if after == before:

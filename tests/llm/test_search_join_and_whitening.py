@@ -78,6 +78,27 @@ def test_join_finds_every_link(docs, monkeypatch, block, threshold):
     assert {r.component_id for r in rows if r.doc_id is None} == {want[by_text[first]][1], None}
 
 
+def test_sets_chained_by_chance_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: three stock sentences each, and words of their own.
+    draw = random.Random(5)
+    stock = [" ".join(f"s{i}w{j}" for j in range(8)) for i in range(80)]
+    texts = [" ".join([*draw.sample(stock, 3), *(f"own{i}w{j}" for j in range(12))]) for i in range(600)]
+    texts.append(texts[0] + " more")
+    compared = []
+
+    def counted(groups, sets, threshold_pct, compare=ngram_join.similar_links):
+        compared.append(groups.count())
+        return compare(groups, sets, threshold_pct)
+
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 10)
+    monkeypatch.setattr(ngram_join, "HUBS", 1)
+    monkeypatch.setattr(ngram_join, "similar_links", counted)
+    rows = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 600 for i in range(601)}
+    # Comparing every set with every block of its cluster takes over 40,000 rows.
+    assert max(compared) < 10_000
+
+
 def test_join_of_nothing_and_of_texts_without_words(spark):
     assert ngram_join.ngram_join(spark.createDataFrame([], DOCS)).count() == 0
     blank = spark.createDataFrame([(1, None), (2, " "), (2, " ")], "doc_id long, text string")
