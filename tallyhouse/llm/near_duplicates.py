@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_groups, map_text
-from tallyhouse.llm.ngram_join import connected, ngram_join
+from tallyhouse.llm.ngram_join import connected, prefixes, similar_sets
 from tallyhouse.llm.text_hashes import MULTIPLIER, WordHasher, mixed, shingles
 from tallyhouse.session import fresh_dir
 
@@ -94,10 +94,21 @@ def as_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """A text of each of ``sets``: set_key and text. Repeated rows come back as often as they are."""
+def full_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """All shingles of each of ``sets``, 8 bytes each: set_key and shingles. Repeated rows come back as often as they are."""
     source = sets.select("set_key", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
-    return as_bytes(docs).join(source, ["doc_id", "text_key"]).select("set_key", "text")
+
+    def start():
+        hasher = WordHasher()
+
+        def apply(batch):
+            found = [shingles(hasher(t.lower().split()), width).tobytes() for t in batch.column("text").to_pylist()]
+            return {"set_key": batch.column("set_key"), "shingles": found}
+
+        return apply
+
+    texts = as_bytes(docs).join(source, ["doc_id", "text_key"]).select("set_key", "text")
+    return map_text(texts, start, "set_key long, shingles binary")
 
 
 def small_nodes(sets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +140,7 @@ def small_nodes(sets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
         rows = spark.read.schema(rows.schema).parquet(f"{root}/depth-{depth}")
         node = F.col("path")[level]
         sizes = rows.groupBy(node.alias("node")).agg(F.count("*").alias("members"), F.sum("n_shingles").alias("held"))
-        placed = rows.withColumn("node", node).join(sizes.where("members > 1"), "node")
+        placed = rows.withColumn("node", node).join(sizes.where("members > 1").hint("merge"), "node")
         small = (F.col("members") <= NODE_ROWS) & (F.col("held") <= NODE_SHINGLES)
         found.append(placed.where(small).select("node", "set_key"))
         rows = placed.where(~small).select("set_key", "n_shingles", "path")
@@ -168,7 +179,7 @@ def likely_groups(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFr
         names = [mixed(mixed(keys[m].view(np.uint64)).sum(keepdims=True)).view(np.int64) for m in members]
         return [np.repeat(np.concatenate(names), [len(m) for m in members]), keys[np.concatenate(members)]]
 
-    members = nodes.join(sets.select("set_key", "n_shingles", "tokens"), "set_key")
+    members = nodes.join(sets.select("set_key", "n_shingles", "tokens").hint("merge"), "set_key")
     return map_groups(members, "node", group, "group long, set_key long").distinct()
 
 
@@ -188,20 +199,8 @@ def forest(n: int, near: Callable[[int], np.ndarray]) -> tuple[list[tuple[int, i
     return links, root
 
 
-def confirmed_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+def confirmed_links(groups: DataFrame, full: DataFrame, threshold_pct: int) -> DataFrame:
     """Links (a, b) between sets that join all similar ones of each group, checked on the full sets."""
-    wanted = sets.join(groups.select("set_key").distinct(), "set_key")
-
-    def start():
-        hasher = WordHasher()
-
-        def apply(batch):
-            found = [shingles(hasher(t.lower().split()), width).tobytes() for t in batch.column("text").to_pylist()]
-            return {"set_key": batch.column("set_key"), "shingles": found}
-
-        return apply
-
-    full = map_text(texts_of(wanted, docs), start, "set_key long, shingles binary")
 
     def confirm(rows: dict[str, np.ndarray]) -> list[np.ndarray] | None:
         keys, chosen = np.unique(rows["set_key"], return_index=True)
@@ -227,14 +226,14 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, width:
         links = np.array(forest(len(keys), near)[0], int).reshape(-1, 2)
         return [keys[links[:, 0]], keys[links[:, 1]]]
 
-    return map_groups(groups.join(full, "set_key"), "group", confirm, "a long, b long").distinct()
+    return map_groups(groups.join(full.hint("merge"), "set_key"), "group", confirm, "a long, b long").distinct()
 
 
-def exact_links(members: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+def exact_links(members: DataFrame, full: DataFrame, threshold_pct: int, root: str) -> DataFrame:
     """Links (a, b) that join all similar ones of the ``members`` (set_key) of large nodes."""
-    texts = texts_of(sets.join(members, "set_key"), docs).withColumnRenamed("set_key", "doc_id")
-    joined = ngram_join(texts.withColumn("text", F.col("text").cast("string")), width, threshold_pct)
-    return joined.where("doc_id <> component_id").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+    full.join(members.hint("merge"), "set_key", "left_semi").dropDuplicates(["set_key"]).write.parquet(f"{root}/members")
+    full = members.sparkSession.read.schema(full.schema).parquet(f"{root}/members")
+    return similar_sets(prefixes(full, threshold_pct), lambda wanted: full, threshold_pct, root)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80) -> DataFrame:
@@ -263,20 +262,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int
     groups = likely_groups(nodes, sets, threshold_pct / 100)
     groups.write.parquet(f"{root}/groups")
     groups = spark.read.schema("group long, set_key long").parquet(f"{root}/groups")
-    links = confirmed_links(groups, docs, sets, shingle_words, threshold_pct)
     large.write.parquet(f"{root}/large-nodes")
     large = spark.read.schema(large.schema).parquet(f"{root}/large-nodes")
+    # The texts are read once more, for all sets that may be similar to another.
+    wanted = groups.select("set_key").unionByName(large).distinct()
+    sets.select("set_key", "first").join(wanted.hint("merge"), "set_key").write.parquet(f"{root}/wanted")
+    full = full_sets(spark.read.parquet(f"{root}/wanted"), docs, shingle_words)
+    full.write.parquet(f"{root}/full-sets")
+    full = spark.read.schema(full.schema).parquet(f"{root}/full-sets")
+    links = confirmed_links(groups, full, threshold_pct)
     if not large.isEmpty():
-        links = links.unionByName(exact_links(large, docs, sets, shingle_words, threshold_pct))
+        links = links.unionByName(exact_links(large, full, threshold_pct, f"{root}/exact"))
     found = connected(links, f"{root}/found")
     firsts = sets.select("set_key", F.col("first.doc_id").alias("first_id"))
-    named = firsts.join(found.withColumnRenamed("node", "set_key"), "set_key")
+    named = firsts.join(found.withColumnRenamed("node", "set_key").hint("merge"), "set_key")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = named.join(least, "component").select("set_key", "component_id")
-    alone = firsts.join(linked, "set_key", "left_anti").withColumnRenamed("first_id", "component_id")
+    linked = named.join(least.hint("merge"), "component").select("set_key", "component_id")
+    alone = firsts.join(linked.hint("merge"), "set_key", "left_anti").withColumnRenamed("first_id", "component_id")
     by_set = linked.unionByName(alone)
     own = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-    with_words = own.where("set_key IS NOT NULL").join(by_set, "set_key", "left")
+    with_words = own.where("set_key IS NOT NULL").join(by_set.hint("merge"), "set_key", "left")
     without = own.where("set_key IS NULL").withColumn("component_id", F.col("doc_id"))
     return with_words.unionByName(without.select(with_words.columns)).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
