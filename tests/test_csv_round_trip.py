@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallyhouse.schemas import CUSTOMERS, TRANSACTIONS
 from tallyhouse.session import fresh_dir
-from tallyhouse.sources.csv_files import multiset_difference, read_csv_rejects, read_csv_table, write_csv_table
+from tallyhouse.sources.csv_files import multiset_difference, read_csv_rejects, read_csv_table, same_rows, write_csv_table
 
 
 def test_awkward_text_survives(spark):
@@ -56,3 +56,16 @@ def test_every_query_leaves_out_the_same_malformed_lines(spark):
     assert table.count() == 2
     assert [r.name for r in table.select("name").collect()] == ["a", "c"]
     assert [r.raw_line for r in read_csv_rejects(spark, path, schema).collect()] == ["b,abc"]
+
+
+def test_rows_are_compared_with_their_number(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "name string, town string")
+
+    rows = [("a", None), ("a", None), (None, "a"), ("", "b")]
+    assert same_rows(table(*rows), table(*reversed(rows)))
+    assert same_rows(table(), table())
+    assert not same_rows(table(*rows), table(*rows[1:]))
+    assert not same_rows(table(*rows), table(rows[0], *rows[2:], rows[2]))
+    assert not same_rows(table(("a", None)), table((None, "a")))
+    assert not same_rows(table(("", "b")), table((None, "b")))

@@ -8,7 +8,7 @@ from tallyhouse.operators.cleaning import clean, rejected_rows
 from tallyhouse.plans import incremental, quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.session import fresh_dir
-from tallyhouse.sources.csv_files import multiset_difference
+from tallyhouse.sources.csv_files import hash_sums, multiset_difference
 
 
 def _plan(df) -> str:
@@ -62,6 +62,10 @@ def test_tables_are_compared_without_sending_their_values(spark):
     assert "hashpartitioning(p" not in plan
 
 
+def test_written_tables_are_verified_without_sending_rows(spark):
+    assert "hashpartitioning" not in _plan(hash_sums(spark.createDataFrame([("x", None), ("z", "z")], "p string, q string")))
+
+
 def test_loads_gather_each_day_once(spark):
     table = incremental.SalesTable(fresh_dir(spark, "one-gathering"))
     incremental.initialize(spark, table, spark.createDataFrame([_sale("T1", 1)], TRANSACTIONS))
