@@ -5,7 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from tallyhouse.operators.cleaning import clean, rejected_rows
-from tallyhouse.plans import incremental, quality
+from tallyhouse.plans import customers, incremental, quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources.csv_files import hash_sums, multiset_difference
@@ -66,6 +66,23 @@ def test_written_tables_are_verified_without_sending_rows(spark):
     assert "hashpartitioning" not in _plan(hash_sums(spark.createDataFrame([("x", None), ("z", "z")], "p string, q string")))
 
 
+def test_recommendations_store_no_pairs_of_products(spark, monkeypatch):
+    monkeypatch.setattr(customers, "BLOCK_PRODUCTS", 3)
+    # Made-up purchases: customer c bought every product whose number leaves a small rest.
+    baskets = {f"C{c}": {f"P{p}" for p in range(12) if (p * 7 + c * c) % 5 < 1 + c % 3} for c in range(20)}
+    baskets["guest"] = {f"P{p}" for p in range(12)}
+    sales = spark.createDataFrame([(c, p) for c, held in baskets.items() for p in held] * 2, "customer_id string, product_id string")
+    expected = set()
+    buyers = {p: {c for c, held in baskets.items() if p in held} for p in baskets["guest"]}
+    for p, own in buyers.items():
+        shared = {q: len(own & other) for q, other in buyers.items() if q != p and len(own & other) > 1}
+        best = sorted(shared, key=lambda q: (-shared[q] / len(own | buyers[q]), q))[:4]
+        expected |= {(p, i + 1, q, shared[q], shared[q] / len(own | buyers[q])) for i, q in enumerate(best)}
+    found = customers.product_recommendations(sales, most=4)
+    assert set(map(tuple, found.collect())) == expected
+    assert "Join [customer_id" not in _plan(found)
+
+
 def test_loads_gather_each_day_once(spark):
     table = incremental.SalesTable(fresh_dir(spark, "one-gathering"))
     incremental.initialize(spark, table, spark.createDataFrame([_sale("T1", 1)], TRANSACTIONS))
