@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import TRANSACTION_COLUMNS, amounts_valid, clean, keys_present
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import ordering_struct
+from tallyhouse.operators.spreading import spread
 from tallyhouse.schemas import MONEY_SUM
 from tallyhouse.sources.landing import landing_file_counts, parse_landed_lines
 
@@ -43,7 +44,8 @@ def sale_version_history(purchases: DataFrame, batches: DataFrame) -> DataFrame:
     keep = F.col("transaction_id").isNotNull()
     first = purchases.where(keep).select(*TRANSACTION_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
     loads = batches.where(keep).select(*TRANSACTION_COLUMNS, F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"))
-    versions = first.unionByName(loads).groupBy(*TRANSACTION_COLUMNS).agg(
+    # All versions of a sale are sent to one task, once.
+    versions = spread(first.unionByName(loads), "transaction_id").groupBy(*TRANSACTION_COLUMNS).agg(
         F.min("loaded_at").alias("earliest"), F.bool_or(F.col("loaded_at").isNull()).alias("exported")
     )
     rest = [F.col(c).desc_nulls_first() for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "transaction_date")]

@@ -4,11 +4,13 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+from tallyhouse.operators import spreading
 from tallyhouse.operators.cleaning import clean, rejected_rows
-from tallyhouse.plans import customers, incremental, quality
+from tallyhouse.plans import customers, history, incremental, quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources.csv_files import hash_sums, multiset_difference
+from tallyhouse.sources.tables import ShopTables
 
 
 def _plan(df) -> str:
@@ -92,3 +94,10 @@ def test_loads_gather_each_day_once(spark):
     # A later load leaves nothing of an earlier one among the rows that it is about to write.
     incremental.apply_load(spark, table, spark.createDataFrame([_sale("T4", 5)], TRANSACTIONS), "next")
     assert {f for f in os.listdir(folder) if "=" in f} == {"sale_date=2024-03-05"}
+
+
+def test_large_tables_are_sorted_by_more_tasks(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_BYTES", 1000)
+    t = ShopTables(spark, tiny_dir)
+    for report in (history.sale_version_history(t.purchases, t.purchase_batches),):
+        assert "REPARTITION_BY_NUM" in _plan(report) and "ENSURE_REQUIREMENTS" not in _plan(report)
