@@ -99,5 +99,6 @@ def test_loads_gather_each_day_once(spark):
 def test_large_tables_are_sorted_by_more_tasks(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(spreading, "TASK_BYTES", 1000)
     t = ShopTables(spark, tiny_dir)
-    for report in (history.sale_version_history(t.purchases, t.purchase_batches),):
+    cleaned = clean(t.purchases)
+    for report in (cleaned, customers.purchase_interval_stats(cleaned), history.sale_version_history(t.purchases, t.purchase_batches)):
         assert "REPARTITION_BY_NUM" in _plan(report) and "ENSURE_REQUIREMENTS" not in _plan(report)
