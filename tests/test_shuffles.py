@@ -4,7 +4,7 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
-from tallyhouse.operators import spreading
+from tallyhouse.operators import enrichment, spreading
 from tallyhouse.operators.cleaning import clean, rejected_rows
 from tallyhouse.plans import customers, history, incremental, quality
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
@@ -102,3 +102,12 @@ def test_large_tables_are_sorted_by_more_tasks(spark, tiny_dir, monkeypatch):
     cleaned = clean(t.purchases)
     for report in (cleaned, customers.purchase_interval_stats(cleaned), history.sale_version_history(t.purchases, t.purchase_batches)):
         assert "REPARTITION_BY_NUM" in _plan(report) and "ENSURE_REQUIREMENTS" not in _plan(report)
+
+
+def test_sales_are_not_sorted_to_join_large_dimensions(spark, tiny_dir, monkeypatch):
+    t = ShopTables(spark, tiny_dir)
+    expected = sorted(map(repr, enrichment.enrich(t.purchases, t.customers, t.products).collect()))
+    monkeypatch.setattr(enrichment, "LARGE_DIMENSION", 0)
+    enriched = enrichment.enrich(t.purchases, t.customers, t.products)
+    assert _plan(enriched).count("ShuffledHashJoin") == 2 and "Sort" not in _plan(enriched)
+    assert sorted(map(repr, enriched.collect())) == expected
