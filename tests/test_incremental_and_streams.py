@@ -129,6 +129,29 @@ def test_stop_at_any_write_loses_nothing(spark, monkeypatch, rebuilt, step):
     assert _contents(spark, table) == rebuilt
 
 
+def test_first_load_is_written_once_and_leaves_nothing_after_a_stop(spark, monkeypatch):
+    history, load = (spark.createDataFrame(rows, TRANSACTIONS) for rows in (HISTORY, LOAD))
+    expected = inc.SalesTable(fresh_dir(spark, "inc-first-expected"), with_customers=True)
+    inc.initialize(spark, expected, history)
+    table = inc.SalesTable(fresh_dir(spark, "inc-first"), with_customers=True)
+    inc.initialize(spark, table, history.limit(0))
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "_log", stop)
+        with pytest.raises(InterruptedError):
+            inc.apply_load(spark, table, load, "stopped")
+    assert inc.apply_load(spark, table, history, "other")
+    assert not table.has(spark, "_staging")
+    assert _contents(spark, table) == _contents(spark, expected)
+    # Later loads are merged with it.
+    inc.apply_load(spark, table, load, "stopped")
+    inc.apply_load(spark, expected, load, "load")
+    assert _contents(spark, table) == _contents(spark, expected)
+
+
 def _as_batch(df, load_id):
     return df.selectExpr(f"'{load_id}' AS load_id", "timestamp_ntz'2024-03-09 00:00:00' AS loaded_at", "*")
 

@@ -65,6 +65,14 @@ def test_daily_sales_follow_each_load_and_survive_a_stop(spark, shop):
     assert run(2) == run(1) == [(1, 2, money("10.00"), money("6.00")), (2, 1, money("5.00"), money("3.00")), (4, 1, money("7.00"), money("5.00"))]
 
 
+def test_daily_sales_start_from_an_empty_history(spark, shop):
+    sales, numbered, customers, products = shop
+    table = SalesTable(fresh_dir(spark, "test-daily-empty"))
+    for batches, days in ((loads(spark), []), (loads(spark, *numbered[:1]), [2, 4]), (loads(spark, *numbered), [1, 4])):
+        rows = refresh.daily_sales_refresh(spark, table, sales.limit(0), batches, customers, products).collect()
+        assert [r.transaction_date.day for r in rows] == days
+
+
 def test_warehouse_is_published_only_after_its_checks(spark, shop, monkeypatch):
     sales, numbered, customers, products = shop
     root = fresh_dir(spark, "test-nightly")
